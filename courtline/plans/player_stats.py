@@ -621,3 +621,26 @@ SELECT l.personId, l.gameId, {S.dt('l.gameDate')} AS game_date, trim(g.gameType)
        {S.d('l.numMinutes')} AS minutes, coalesce(l.win = '1', FALSE) AS won
 FROM l LEFT JOIN g ON l.gameId = g.gameId LEFT JOIN p ON l.personId = p.personId
 """
+
+
+def teammate_components(lines: DataFrame, checkpoint=None) -> DataFrame:
+    """Connected components of the played-together graph of identified players.
+
+    Players are linked when they have lines in the same game with the same home flag.
+    Each (game, side) contributes a star to its least player instead of every pair, so
+    the edges grow with the lines, not with the square of a roster.
+    """
+    side = lines.select("personId", "gameId", "home")
+    hub = side.groupBy("gameId", "home").agg(F.min("personId").alias("_hub"))
+    star = side.join(hub, ["gameId", "home"]).select(F.col("personId").alias("src"), F.col("_hub").alias("dst"))
+    selfs = lines.select(F.col("personId").alias("src"), F.col("personId").alias("dst"))
+    from courtline.operators.graph import connected_components
+
+    comps = connected_components(star.unionByName(selfs), checkpoint=checkpoint)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, "component").select(F.col("vertex").alias("personId"), "component", "size")
+
+
+def teammate_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of players who played on the same side of a game."""
+    return teammate_components(_lines(spark, data_dir))

@@ -61,7 +61,7 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     """Whether the catalog knows the table (names compare case-insensitively)."""
-    return spark.catalog.tableExists(table, namespace)
+    return spark.catalog.tableExists(f"`{namespace}`.`{table}`")
 
 
 def _location(spark: SparkSession, namespace: str, table: str) -> str | None:
@@ -110,8 +110,10 @@ def attach_table(
         spark.sql(f"DROP TABLE `{namespace}`.`{table}`")  # external table: files stay
         known = False
     if exists and not known:
-        spark.catalog.createTable(
-            f"{namespace}.{table}", path=path, source="parquet", schema=schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE `{namespace}`.`{table}` ({columns}) USING parquet "
+            f"PARTITIONED BY (`{LOAD_DATE}`) LOCATION '{path}'"
         )
         spark.catalog.recoverPartitions(f"{namespace}.{table}")
     elif exists:

@@ -73,3 +73,31 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     for s, n in sizes.items():
         mean, sd = 0.01 * n, math.sqrt(n * 0.01 * 0.99)
         assert abs(got.get(s, 0) - mean) <= 4 * sd + 1
+
+
+def test_teammate_components_equal_union_find(spark, sf001):
+    con = duck(sf001)
+    rows = con.execute(f"WITH {ps.LINES_CTE} SELECT personId, gameId, home FROM lines").fetchall()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    groups: dict = {}
+    for p, g, h in rows:
+        find(p)
+        groups.setdefault((g, h), []).append(p)
+    for members in groups.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    comp: dict = {}
+    for p in parent:
+        comp.setdefault(find(p), []).append(p)
+    expected = {p: (min(ms), len(ms)) for ms in comp.values() for p in ms}
+    got = {r.personId: (r.component, r.size) for r in ps.teammate_components_job(spark, sf001).collect()}
+    assert got == expected
