@@ -250,7 +250,7 @@ def replay_prod(
     if had_data:
         overwrite_from(result.table, wh.prod, name, path, wh.scratch_path(name))
     else:
-        replace_table(result.table, wh.prod, name, path)
+        replace_table(result.table, wh.prod, name, path, cluster=True)
     result.table = table_scan(spark, wh.prod, name)
     return result
 

@@ -21,7 +21,7 @@ from courtline.functions import sqltext as S
 from courtline.functions import season_of, to_date, to_int
 from courtline.operators.current import current_games, single_latest
 from courtline.operators.graph import connected_components
-from courtline.session import cut_lineage
+from courtline.session import cut_lineage, share_package_with_workers
 from courtline.sources.drops import read_drops
 
 # Elo parameters: start rating, update factor, home advantage in rating points, scale.
@@ -329,6 +329,7 @@ FROM j WHERE rn = 1
 # --- ratings per league ------------------------------------------------------------------
 
 def _with_component(g: DataFrame, checkpoint=None) -> DataFrame:
+    share_package_with_workers(g.sparkSession)
     comps = connected_components(g.select(F.col("hometeamId").alias("src"), F.col("awayteamId").alias("dst")),
                                  checkpoint=checkpoint or cut_lineage)
     return g.join(comps.select(F.col("vertex").alias("hometeamId"), "component"), "hometeamId")
@@ -448,6 +449,7 @@ def margin_ratings(games: DataFrame, checkpoint=None) -> DataFrame:
         comps.select(F.col("vertex").alias("_v"), "component"), "_v"
     ).drop("_v")
     g = cut_lineage(g)
+    share_package_with_workers(g.sparkSession)
     terms = g.groupBy("season", "component").applyInPandas(_margin_home_terms, "season int, num double, den double")
     edge = terms.groupBy("season").agg(
         F.when(F.sum("den") > 1e-12, F.sum("num") / F.sum("den")).otherwise(F.lit(0.0)).alias("home_edge")

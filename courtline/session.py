@@ -40,3 +40,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def share_package_with_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is run from a source checkout.
+
+    Vectorised Python functions are unpickled on the workers, which must import the
+    package.  An installed package needs nothing; a checkout's root is added to the
+    workers' PYTHONPATH for functions created from now on.
+    """
+    import os
+
+    import courtline
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(courtline.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

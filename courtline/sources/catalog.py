@@ -12,6 +12,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtline.sources.landing import path_exists
@@ -121,12 +122,28 @@ def attach_table(
     return exists
 
 
-def replace_table(df: DataFrame, namespace: str, table: str, path: str) -> None:
+def cluster_by_load_date(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (load date, row hash) before a partitioned write.
+
+    Each task then holds a contiguous run of dates, so a write makes about one file per
+    task and date instead of one per task for every date, and the row hash splits a date
+    that holds a large share of the rows across several tasks.
+    """
+    return df.repartitionByRange(F.col(LOAD_DATE), F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def replace_table(
+    df: DataFrame, namespace: str, table: str, path: str, cluster: bool = False
+) -> None:
     """Create or wholly replace a table partitioned by `dwh_date`; earlier dates are gone.
 
-    The plan writing the table must not read it; `overwrite_from` covers that case.
+    `cluster` range-partitions the rows by date first, worth its shuffle when the rows
+    span many load dates.  The plan writing the table must not read it; `overwrite_from`
+    covers that case.
     """
     spark = df.sparkSession
+    if cluster:
+        df = cluster_by_load_date(df)
     ensure_namespace(spark, namespace)
     if table_exists(spark, namespace, table) and not _same_path(
         _location(spark, namespace, table), path
@@ -152,9 +169,9 @@ def overwrite_from(
     """
     spark = df.sparkSession
     schema = df.schema
-    df.write.mode("overwrite").partitionBy(LOAD_DATE).parquet(scratch)
+    cluster_by_load_date(df).write.mode("overwrite").partitionBy(LOAD_DATE).parquet(scratch)
     staged = spark.read.schema(schema).parquet(scratch).select(*schema.names)
-    replace_table(staged, namespace, table, path)
+    replace_table(staged, namespace, table, path, cluster=False)
 
 
 def table_scan(spark: SparkSession, namespace: str, table: str) -> DataFrame:
