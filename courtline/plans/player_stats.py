@@ -644,3 +644,43 @@ def teammate_components(lines: DataFrame, checkpoint=None) -> DataFrame:
 def teammate_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of players who played on the same side of a game."""
     return teammate_components(_lines(spark, data_dir))
+
+
+# Per-game means used to compare players, and the minimum played games to be compared.
+SIMILARITY_FEATURES = ["n_points", "rebounds", "n_assists", "n_steals", "n_blocks",
+                       "n_threePointersAttempted", "n_freeThrowsAttempted", "minutes"]
+SIMILARITY_MIN_GAMES = 20
+
+
+def similar_players(lines: DataFrame, k: int = 5, checkpoint=None) -> DataFrame:
+    """Each regular player's k most similar others by standardised per-game statistics.
+
+    Regular players have at least 20 played lines.  Each per-game mean is standardised by
+    its mean and population deviation over these players; features without spread are left
+    out.  The search is exact (`courtline.operators.neighbours.k_nearest`).
+    """
+    from courtline.operators.neighbours import k_nearest
+
+    played = lines.where(F.col("played")).withColumn(
+        "rebounds", F.coalesce("n_reboundsDefensive", F.lit(0)) + F.coalesce("n_reboundsOffensive", F.lit(0))
+    )
+    means = played.groupBy("personId").agg(
+        F.count(F.lit(1)).alias("_games"),
+        *[F.avg(F.coalesce(c, F.lit(0))).alias(c) for c in SIMILARITY_FEATURES],
+    ).where(F.col("_games") >= SIMILARITY_MIN_GAMES)
+    # One row per player from here on: materialise it once for the passes that follow.
+    means = (checkpoint or (lambda df: df.cache()))(means)
+    moments = means.agg(*[F.avg(c).alias(f"m_{c}") for c in SIMILARITY_FEATURES],
+                        *[F.stddev_pop(c).alias(f"s_{c}") for c in SIMILARITY_FEATURES]).first()
+    kept = [c for c in SIMILARITY_FEATURES if moments[f"s_{c}"] and moments[f"s_{c}"] > 0]
+    scaled = means.select(
+        "personId", *[((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(moments[f"s_{c}"])).alias(f"z{i}") for i, c in enumerate(kept)]
+    )
+    return k_nearest(scaled, "personId", [f"z{i}" for i in range(len(kept))], k, checkpoint=checkpoint)
+
+
+def similar_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most similar other players of every regular player."""
+    from courtline.session import cut_lineage
+
+    return similar_players(_lines(spark, data_dir), checkpoint=cut_lineage)

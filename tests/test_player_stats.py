@@ -101,3 +101,35 @@ def test_teammate_components_equal_union_find(spark, sf001):
     expected = {p: (min(ms), len(ms)) for ms in comp.values() for p in ms}
     got = {r.personId: (r.component, r.size) for r in ps.teammate_components_job(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "sf0001"])
+def test_similar_players_equal_brute_force(spark, request, which):
+    import numpy as np
+
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    rows = con.execute(f"""WITH {ps.LINES_CTE},
+        p AS (SELECT personId, count(*) AS g, avg(coalesce(n_points,0)) a, avg(coalesce(n_reboundsDefensive,0)+coalesce(n_reboundsOffensive,0)) b,
+                     avg(coalesce(n_assists,0)) c, avg(coalesce(n_steals,0)) d, avg(coalesce(n_blocks,0)) e,
+                     avg(coalesce(n_threePointersAttempted,0)) f, avg(coalesce(n_freeThrowsAttempted,0)) h, avg(minutes) m
+              FROM lines WHERE played GROUP BY personId)
+        SELECT personId, a, b, c, d, e, f, h, m FROM p WHERE g >= 20 ORDER BY personId""").fetchall()
+    ids = [r[0] for r in rows]
+    x = np.array([r[1:] for r in rows], dtype=float)
+    sd = x.std(axis=0)
+    x = (x[:, sd > 0] - x[:, sd > 0].mean(axis=0)) / sd[sd > 0]
+    expected = {}
+    for i, pid in enumerate(ids):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], ids[j]) for j in range(len(ids)) if j != i)[:5]
+        expected[pid] = [(nb, dist) for dist, nb in order]
+    got: dict = {}
+    for r in ps.similar_players_job(spark, data_dir).collect():
+        got.setdefault(r.personId, []).append((r.place, r.neighbour, r.distance))
+    assert got.keys() == expected.keys()
+    for pid, exp in expected.items():
+        mine = sorted(got[pid])
+        assert [p for p, _, _ in mine] == list(range(1, len(exp) + 1))
+        for (_, nb, dist), (enb, edist) in zip(mine, exp):
+            assert nb == enb and math.isclose(dist, edist, rel_tol=1e-9, abs_tol=1e-9)
