@@ -52,6 +52,8 @@ from courtline.sources.landing import (
 
 # Number of rows a raw load shows as a preview of the landed snapshot.
 PREVIEW_ROWS = 20
+# Most conflicting keys named when a prod upsert is refused.
+MAX_REPORTED_KEYS = 1000
 
 
 def preview(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -167,7 +169,8 @@ def load_prod(
     if source_rows == 0:
         return 0
     target = table_scan(spark, wh.prod, name)
-    clashes = conflict_keys(source, target, spec.key).select(spec.key).collect()
+    # Only a bounded sample of the conflicting keys is brought back, for the error message.
+    clashes = conflict_keys(source, target, spec.key).select(spec.key).limit(MAX_REPORTED_KEYS).collect()
     if clashes:
         raise UpsertConflict(f"{wh.prod}.{name}", sorted(r[0] for r in clashes))
     merged = merge_upsert(target, source, spec.key, source_rows=source_rows)

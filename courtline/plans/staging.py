@@ -69,19 +69,31 @@ def stamp_load_date(df: DataFrame, load_date) -> DataFrame:
     return df.withColumn(LOAD_DATE, F.lit(str(load_date)).cast("date"))
 
 
+def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pick columns (names match case-insensitively) and rename them, values untouched."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Remove duplicates over the whole projected row (not by key).
+
+    Runs as a partial aggregation before the shuffle, so repeated rows collapse early.
+    """
+    return (df.select(*columns) if columns else df).distinct()
+
+
 def stage_teams(raw: DataFrame) -> DataFrame:
     """Team dimension from team statistics: the distinct (natural key, key, name, city) rows.
 
     Values compare exactly, so a renamed team, or a case or blank variant, gives a team
     several rows under one key.
     """
-    return raw.select(
-        F.col("teamId").alias("team_number"),
-        surrogate_key("teamId").alias("team_id"),
-        F.col("teamName").alias("team_name"),
-        F.col("teamCity").alias("team_city"),
-        F.col(LOAD_DATE),
-    ).distinct()
+    named = select_rename(
+        raw.withColumn("_team_key", surrogate_key("teamId")),
+        {"teamId": "team_number", "_team_key": "team_id", "teamName": "team_name",
+         "teamCity": "team_city", LOAD_DATE: LOAD_DATE},
+    )
+    return distinct_rows(named)
 
 
 def stage_games(raw: DataFrame) -> DataFrame:
