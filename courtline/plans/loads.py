@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtline.operators.merge import UpsertConflict, conflict_keys, merge_upsert
+from courtline.operators.merge import BROADCAST_SOURCE_ROWS, UpsertConflict, conflict_keys, merge_upsert
 from courtline.operators.replay import ReplayResult, replay_latest, replay_upserts
 from courtline.plans.staging import (
     LOAD_DATE,
@@ -35,7 +35,7 @@ from courtline.sources.catalog import (
     Warehouse,
     attach_table,
     ensure_namespace,
-    overwrite_from,
+    overwrite_partitions,
     replace_table,
     table_exists,
     table_scan,
@@ -173,11 +173,26 @@ def load_prod(
     clashes = conflict_keys(source, target, spec.key).select(spec.key).limit(MAX_REPORTED_KEYS).collect()
     if clashes:
         raise UpsertConflict(f"{wh.prod}.{name}", sorted(r[0] for r in clashes))
-    merged = merge_upsert(target, source, spec.key, source_rows=source_rows)
-    overwrite_from(merged, wh.prod, name, path, wh.scratch_path(name))
+    affected = affected_dates(target, source, spec.key, source_rows) | {day}
+    current = target.where(F.col(LOAD_DATE).isin(sorted(affected)))
+    merged = merge_upsert(current, source, spec.key, source_rows=source_rows)
+    overwrite_partitions(merged, wh.prod, name, path, affected, wh.scratch_path(name))
     return source_rows
 
 
+def affected_dates(target: DataFrame, source: DataFrame, key: str, source_rows: int | None = None) -> set:
+    """Load dates of the target partitions holding a key of the source.
+
+    Only these partitions (and the source's own dates) change in an upsert; every matched
+    key lives in one of them.  The result is one value per calendar day at most.
+    """
+    keys = source.select(key).where(F.col(key).isNotNull()).distinct()
+    if source_rows is not None and source_rows <= BROADCAST_SOURCE_ROWS:
+        keys = F.broadcast(keys)
+    dates = target.select(key, LOAD_DATE).join(keys, key, "left_semi").select(LOAD_DATE).distinct()
+    return {r[0] for r in dates.collect()}
+
+
 @dataclass
 class LoadReport:
     """Rows of every table written by a daily load, and the prod tables that failed."""
@@ -244,14 +259,21 @@ def replay_prod(
     name, path = spec.prod_table, wh.path(wh.prod, spec.prod_table)
     ensure_namespace(spark, wh.prod)
     had_data = attach_table(spark, wh.prod, name, path, staged_days.schema)
-    initial = table_scan(spark, wh.prod, name) if had_data else None
+    initial = None
+    changed: set = set()
+    if had_data:
+        # Only target partitions holding a replayed key, and the replayed dates, can change.
+        target = table_scan(spark, wh.prod, name)
+        days = {r[0] for r in staged_days.select(LOAD_DATE).distinct().collect()}
+        changed = affected_dates(target, staged_days, spec.key) | days
+        initial = target.where(F.col(LOAD_DATE).isin(sorted(changed)))
     if tie_break:
         table = replay_latest(staged_days, spec.key, tie_break, initial=initial)
         result = ReplayResult(table=table, failed_dates=[], conflicts=None)
     else:
         result = replay_upserts(staged_days, spec.key, initial=initial, checkpoint=checkpoint)
     if had_data:
-        overwrite_from(result.table, wh.prod, name, path, wh.scratch_path(name))
+        overwrite_partitions(result.table, wh.prod, name, path, changed, wh.scratch_path(name))
     else:
         replace_table(result.table, wh.prod, name, path, cluster=True)
     result.table = table_scan(spark, wh.prod, name)

@@ -215,3 +215,29 @@ def custom_staging_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.land_drop(drops, landing, day, "team_statistics")
     loads.load_raw(spark, wh, landing, day, "TeamStatistics", show_preview=False)
     return loads.run_custom_staging(spark, wh, day, TEAMS_STAGING_QUERY, "TeamStatistics", "teams_stg")
+
+
+def key_health(prod: DataFrame, key: str, table_name: str) -> DataFrame:
+    """Per load date of a prod table: rows, distinct keys, and rows whose key is repeated.
+
+    First loads write without a key check and matched repeated rows stay repeated, so a
+    key can be held by several rows; this counts them per load date.  One aggregation per
+    key, joined back on the key.
+    """
+    per_key = prod.groupBy(key).agg(F.count(F.lit(1)).alias("_held"))
+    j = prod.join(per_key, key, "left")
+    return j.groupBy(LOAD_DATE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct(key).alias("distinct_keys"),
+        F.count(F.when(F.col("_held") >= 2, 1)).alias("rows_with_repeated_key"),
+    ).select(F.lit(table_name).alias("table_name"), LOAD_DATE, "rows", "distinct_keys", "rows_with_repeated_key")
+
+
+def prod_key_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key health of the four prod tables after upserting every drop date in order."""
+    out = None
+    for spec in STAR_TABLES:
+        table = _prod_upsert(spark, data_dir, spec.source)
+        h = key_health(table, spec.key, spec.prod_table)
+        out = h if out is None else out.unionByName(h)
+    return out

@@ -174,6 +174,36 @@ def overwrite_from(
     replace_table(staged, namespace, table, path, cluster=False)
 
 
+def overwrite_partitions(
+    df: DataFrame, namespace: str, table: str, path: str, dates, scratch: str
+) -> None:
+    """Replace only the given load-date partitions of a table with `df`'s rows.
+
+    `df` holds the complete new content of those partitions and may read the table.  It
+    is written to scratch first; then a dynamic partition overwrite replaces the dates it
+    has rows for, and a date left without rows is overwritten empty.  Other dates are not
+    touched, so a day's upsert costs the partitions it changes, not the whole table.
+    """
+    spark = df.sparkSession
+    schema = df.schema
+    cluster_by_load_date(df).write.mode("overwrite").partitionBy(LOAD_DATE).parquet(scratch)
+    staged = spark.read.schema(schema).parquet(scratch).select(*schema.names)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_DATE)
+        .parquet(path)
+    )
+    present = {r[0] for r in staged.select(LOAD_DATE).distinct().collect()}
+    values = StructType([f for f in schema.fields if f.name != LOAD_DATE])
+    for d in sorted(set(dates) - present):
+        spark.createDataFrame([], values).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_DATE}={d}")
+    if present:
+        specs = " ".join(f"PARTITION (`{LOAD_DATE}` = DATE'{d}')" for d in sorted(present))
+        spark.sql(f"ALTER TABLE `{namespace}`.`{table}` ADD IF NOT EXISTS {specs}")
+    spark.sql(f"REFRESH TABLE `{namespace}`.`{table}`")
+
+
 def table_scan(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """Read a layer table by qualified name."""
     return spark.table(f"`{namespace}`.`{table}`")

@@ -86,3 +86,13 @@ def test_custom_staging_sql_equals_team_transform(spark, sf0001, scratch_dir):
     got = run_custom_staging(spark, wh, day, warehouse_jobs.TEAMS_STAGING_QUERY, "TeamStatistics", "teams_stg")
     want = staging.stage_teams(drops.where(F.col("drop_date") == day).withColumnRenamed("drop_date", "dwh_date"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_key_health_counts(spark):
+    d0, d1 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    prod = spark.createDataFrame(
+        [(1, "a", d0), (1, "b", d0), (2, "c", d0), (3, "d", d1), (3, "e", d1), (4, "f", d1)],
+        "k int, v string, dwh_date date",
+    )
+    got = sorted(tuple(r) for r in warehouse_jobs.key_health(prod, "k", "t").collect())
+    assert got == [("t", d0, 3, 2, 2), ("t", d1, 3, 2, 2)]
