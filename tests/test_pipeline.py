@@ -26,6 +26,7 @@ def _table(spark, name, rows):
 
 
 def _player(pid, country, day, **kw):
+    # Made-up player record for the test.
     row = {"personId": pid, "firstName": "Ada", "lastName": f"P{pid}", "birthdate": "1990-01-01",
            "country": country, "height": "78", "bodyweight": "200", "guard": "True", "forward": "False",
            "center": "False", "drop_date": day}
@@ -34,6 +35,7 @@ def _player(pid, country, day, **kw):
 
 
 def _tables(spark, players, teams=None):
+    # Made-up teams, games and box-score lines for the test.
     teams = teams or [{"gameId": "1", "teamId": "10", "teamName": "Owls", "teamCity": "Oslo", "drop_date": D1},
                       {"gameId": "2", "teamId": "10", "teamName": "Owls", "teamCity": "Oslo", "drop_date": D2}]
     games = [{"gameId": "1", "gameDate": "2024-12-31 19:00:00", "hometeamId": "10", "awayteamId": "11",
