@@ -53,31 +53,36 @@ def _swap(df: DataFrame, path: str, generation: int) -> str:
 
 
 class LineState:
-    """Latest-lines and season-totals tables kept under one folder, one generation per batch."""
+    """Latest-lines and season-totals tables kept under one folder, one generation per batch.
+
+    A batch writes both tables as a new generation, then switches one pointer file that
+    names both; readers follow the pointer, so the two tables always change together.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _current(self, name: str) -> str | None:
+    def _current(self) -> dict:
         from courtline.sources.landing import path_exists
 
-        pointer = f"{self.root}/{name}_current"
+        pointer = f"{self.root}/current"
         if not path_exists(self.spark, pointer):
-            return None
-        return self.spark.read.text(pointer).first()[0]
+            return {}
+        return dict(r[0].split("\t", 1) for r in self.spark.read.text(pointer).collect())
 
-    def _point(self, name: str, target: str) -> None:
-        self.spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/{name}_current"
+    def _point(self, paths: dict) -> None:
+        text = [(f"{k}\t{v}",) for k, v in sorted(paths.items())]
+        self.spark.createDataFrame(text, "value string").coalesce(1).write.mode("overwrite").text(
+            f"{self.root}/current"
         )
 
     def latest(self) -> DataFrame:
-        p = self._current("latest")
+        p = self._current().get("latest")
         return self.spark.read.schema(LATEST_SCHEMA).parquet(p) if p else self.spark.createDataFrame([], LATEST_SCHEMA)
 
     def totals(self) -> DataFrame:
-        p = self._current("totals")
+        p = self._current().get("totals")
         return self.spark.read.schema(TOTALS_SCHEMA).parquet(p) if p else self.spark.createDataFrame([], TOTALS_SCHEMA)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
@@ -105,8 +110,10 @@ class LineState:
             .where(F.col("lines") > 0)
         )
         latest = old.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates.select(*old.columns))
-        self._point("latest", _swap(latest, f"{self.root}/latest", batch_id))
-        self._point("totals", _swap(merged, f"{self.root}/totals", batch_id))
+        self._point({
+            "latest": _swap(latest, f"{self.root}/latest", batch_id),
+            "totals": _swap(merged, f"{self.root}/totals", batch_id),
+        })
 
 
 def run_line_stream(spark: SparkSession, landing_root: str, state_root: str) -> LineState:
