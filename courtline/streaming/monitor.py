@@ -1,7 +1,9 @@
 """Streaming drop monitor and event-time windowed line counts.
 
 Drop monitor: as snapshots stream in, one report row per drop date: lines, distinct games
-and players, lines more than a week late, and undated lines.  Line counts add up across
+and players, lines more than a week late, and undated lines.  The report is current after
+every batch; a drop's row is also appended once to an append-only log when a later drop
+arrives, which completes it.  Line counts add up across
 micro-batches; distinct games and players are kept exactly by remembering each drop's
 (drop, id) keys in a key table and counting only keys a batch adds.  A marker per
 committed batch makes a replayed batch a no-op.
@@ -55,6 +57,7 @@ def run_drop_monitor(spark: SparkSession, landing_root: str, state_root: str) ->
     """Process every landed snapshot not yet committed into the drop report, then stop."""
     markers = f"{state_root}/_committed"
     report_path, keys_path = f"{state_root}/report", f"{state_root}/keys"
+    closed_path = f"{state_root}/closed"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, markers, batch_id):
@@ -84,6 +87,13 @@ def run_drop_monitor(spark: SparkSession, landing_root: str, state_root: str) ->
         report.write.mode("overwrite").parquet(f"{report_path}_next")
         new_keys.write.mode("append").partitionBy(DROP_DATE).parquet(keys_path)
         spark.read.schema(REPORT_SCHEMA).parquet(f"{report_path}_next").write.mode("overwrite").parquet(report_path)
+        # Drops arrive in date order: once a later drop is seen, an earlier drop is complete
+        # and its row is appended, once, to the append-only log of closed drops.
+        current = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
+        newest = current.agg(F.max(DROP_DATE)).first()[0]
+        logged = _read(spark, closed_path, REPORT_SCHEMA).select(DROP_DATE)
+        closing = current.where(F.col(DROP_DATE) < F.lit(newest)).join(logged, DROP_DATE, "left_anti")
+        closing.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(closed_path)
         mark_batch(spark, markers, batch_id)
 
     query = (

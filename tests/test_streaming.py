@@ -50,3 +50,18 @@ def test_windowed_counts_never_exceed_batch_counts(spark, sf0001):
         FROM player_statistics WHERE {S.dt('gameDate')} IS NOT NULL GROUP BY w""").fetchall())
     assert got and set(got) <= set(batch)
     assert all(0 < v <= batch[w] for w, v in got.items())
+
+
+def test_drop_monitor_appends_closed_drops_once(spark, sf0001):
+    import glob
+    import os
+
+    from courtline.session import shared_dir
+
+    before = set(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "courtline-monitor-*")))
+    report = {r.drop_date: tuple(r) for r in monitor.streaming_drop_monitor_job(spark, sf0001, runs=3).collect()}
+    root = (set(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "courtline-monitor-*"))) - before).pop()
+    closed = spark.read.parquet(os.path.join(root, "state", "closed")).drop("batch_id").collect()
+    dates = [r.drop_date for r in closed]
+    assert len(dates) == len(set(dates)) == len(report) - 1
+    assert all(tuple(r) == report[r.drop_date] for r in closed)
