@@ -241,3 +241,32 @@ def prod_key_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
         h = key_health(table, spec.key, spec.prod_table)
         out = h if out is None else out.unionByName(h)
     return out
+
+
+def _k_sql(expr: str) -> str:
+    from courtline.functions import sqltext
+
+    return sqltext.k(expr)
+
+
+def _raw_load_sql(source: str) -> str:
+    from courtline.sources.drops import SOURCE_COLUMNS
+
+    # Landing writes NULL as an empty field, and an empty text reads back as NULL.
+    cols = ", ".join(f"NULLIF({c}, '') AS {c}" for c in SOURCE_COLUMNS[source])
+    return (
+        f"SELECT {cols}, drop_date AS dwh_date FROM {source} "
+        f"WHERE drop_date = (SELECT max(drop_date) FROM {source})"
+    )
+
+
+# The raw table after loading the latest snapshot of each source, as DuckDB SQL.
+RAW_LOAD_SQL = {source: _raw_load_sql(source) for source in CSV_NAMES}
+
+CUSTOM_STAGING_QUERY_SQL = """
+SELECT DISTINCT NULLIF(teamId, '') AS team_number, TEAM_KEY AS team_id, NULLIF(teamName, '') AS team_name,
+       NULLIF(teamCity, '') AS team_city, drop_date AS dwh_date
+FROM team_statistics WHERE drop_date = (SELECT max(drop_date) FROM team_statistics)
+"""
+
+CUSTOM_STAGING_QUERY_SQL = CUSTOM_STAGING_QUERY_SQL.replace("TEAM_KEY", _k_sql("NULLIF(teamId, '')"))
