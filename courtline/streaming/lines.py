@@ -156,3 +156,22 @@ def streaming_latest_lines_job(spark: SparkSession, data_dir: str, runs: int = 3
 def streaming_season_totals_job(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Running season point totals after streaming all drops, corrections retracted."""
     return _streamed_state(spark, data_dir, runs).totals()
+
+
+def _lines_cte() -> str:
+    from courtline.plans.player_stats import LINES_CTE
+
+    return LINES_CTE
+
+
+# Final results once every drop has streamed in, as DuckDB SQL over the source table.
+STREAMING_LATEST_LINES_SQL = f"""
+WITH {_lines_cte()}
+SELECT personId, gameId, drop_date, n_points AS points, minutes FROM lines
+"""
+
+STREAMING_SEASON_TOTALS_SQL = f"""
+WITH {_lines_cte()}
+SELECT personId, season, count(*) AS lines, CAST(sum(coalesce(n_points, 0)) AS BIGINT) AS points
+FROM lines WHERE season IS NOT NULL GROUP BY personId, season
+"""

@@ -158,3 +158,19 @@ def streaming_windowed_game_counts_job(spark: SparkSession, data_dir: str, runs:
     for _ in land_in_chunks(spark, drops, f"{root}/landing", runs):
         out = run_windowed_counts(spark, f"{root}/landing", f"{root}/state")
     return out
+
+
+def _drop_monitor_sql() -> str:
+    from courtline.functions import sqltext as S
+
+    d = S.dt("gameDate")
+    return f"""
+SELECT drop_date, count(*) AS lines, count(DISTINCT gameId) AS games, count(DISTINCT personId) AS players,
+       count(CASE WHEN drop_date - {d} > {LATE_AFTER_DAYS} THEN 1 END) AS late_lines,
+       count(CASE WHEN {d} IS NULL THEN 1 END) AS undated_lines
+FROM player_statistics GROUP BY drop_date
+"""
+
+
+# The report once every drop has streamed in, as DuckDB SQL over the source table.
+STREAMING_DROP_MONITOR_SQL = _drop_monitor_sql()

@@ -24,21 +24,17 @@ def test_latest_lines_equal_current_box_scores(spark, sf0001):
 
 def test_season_totals_equal_totals_over_lines(spark, sf0001):
     got = lines.streaming_season_totals_job(spark, sf0001, runs=3)
-    want = duck_frame(sf0001, f"""WITH {ps.LINES_CTE}
-        SELECT personId, season, count(*) AS lines, CAST(sum(coalesce(n_points, 0)) AS BIGINT) AS points
-        FROM lines WHERE season IS NOT NULL GROUP BY personId, season""")
-    assert_same_rows(got, want)
+    assert_same_rows(got, duck_frame(sf0001, lines.STREAMING_SEASON_TOTALS_SQL))
+
+
+def test_latest_lines_match_sql(spark, odd):
+    got = lines.streaming_latest_lines_job(spark, odd, runs=2)
+    assert_same_rows(got, duck_frame(odd, lines.STREAMING_LATEST_LINES_SQL))
 
 
 def test_drop_monitor_equals_batch_counts(spark, sf0001):
     got = monitor.streaming_drop_monitor_job(spark, sf0001, runs=3)
-    from courtline.functions import sqltext as S
-    want = duck_frame(sf0001, f"""SELECT drop_date, count(*) AS lines, count(DISTINCT gameId) AS games,
-        count(DISTINCT personId) AS players,
-        count(CASE WHEN drop_date - {S.dt('gameDate')} > 7 THEN 1 END) AS late_lines,
-        count(CASE WHEN {S.dt('gameDate')} IS NULL THEN 1 END) AS undated_lines
-        FROM player_statistics GROUP BY drop_date""")
-    assert_same_rows(got, want)
+    assert_same_rows(got, duck_frame(sf0001, monitor.STREAMING_DROP_MONITOR_SQL))
 
 
 def test_windowed_counts_never_exceed_batch_counts(spark, sf0001):
