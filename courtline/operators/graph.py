@@ -20,7 +20,7 @@ from courtline.session import cut_lineage
 
 
 def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint=None, max_rounds: int = 200
+    edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint=None
 ) -> DataFrame:
     """(vertex, component) where component is the least vertex id of its component.
 
@@ -37,7 +37,7 @@ def connected_components(
         F.col("a").alias("v"), "label"
     )
     labels = checkpoint(labels)
-    for _ in range(max_rounds):
+    while True:
         spread = (
             und.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")
@@ -58,4 +58,3 @@ def connected_components(
         labels = jumped
         if changed == 0:
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

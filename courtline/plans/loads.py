@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtline.operators.merge import BROADCAST_SOURCE_ROWS, UpsertConflict, conflict_keys, merge_upsert
+from courtline.operators.merge import UpsertConflict, conflict_keys, merge_upsert
 from courtline.operators.replay import ReplayResult, replay_latest, replay_upserts
 from courtline.plans.staging import (
     LOAD_DATE,
@@ -31,6 +31,7 @@ from courtline.plans.staging import (
     filter_load_date,
     stamp_load_date,
 )
+from courtline.session import cut_lineage
 from courtline.sources.catalog import (
     Warehouse,
     attach_table,
@@ -40,9 +41,10 @@ from courtline.sources.catalog import (
     table_exists,
     table_scan,
 )
-from courtline.sources.drops import CSV_NAMES, DROP_DATE
+from courtline.sources.drops import CSV_NAMES, DROP_DATE, SOURCE_COLUMNS
 from courtline.sources.landing import (
     csv_scan,
+    land_all_days,
     landing_path,
     landing_scan,
     landing_write,
@@ -52,8 +54,6 @@ from courtline.sources.landing import (
 
 # Number of rows a raw load shows as a preview of the landed snapshot.
 PREVIEW_ROWS = 20
-# Most conflicting keys named when a prod upsert is refused.
-MAX_REPORTED_KEYS = 1000
 
 
 def preview(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -142,6 +142,25 @@ def _prod_schema(spark: SparkSession, wh: Warehouse, spec: TableSpec) -> StructT
     return table_scan(spark, wh.staging, spec.staging_table).schema
 
 
+def conflict_table(wh: Warehouse, spec: TableSpec) -> str:
+    """Name of the table that lists every refused key of a prod table by load date."""
+    return f"{wh.prod}.{spec.prod_table}_conflicts"
+
+
+def report_conflicts(conflicts: DataFrame, wh: Warehouse, spec: TableSpec) -> DataFrame:
+    """Write conflicting keys (dwh_date, key, source_rows), replacing their own dates' rows.
+
+    Returns the whole report, so that no key is cut off, however many there are.
+    """
+    spark = conflicts.sparkSession
+    path = wh.path(wh.prod, f"{spec.prod_table}_conflicts")
+    conflicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_DATE).parquet(path)
+    schema = StructType([*(f for f in conflicts.schema if f.name != LOAD_DATE), conflicts.schema[LOAD_DATE]])
+    attach_table(spark, wh.prod, f"{spec.prod_table}_conflicts", path, schema)
+    spark.catalog.recoverPartitions(conflict_table(wh, spec))
+    return spark.read.schema(schema).parquet(path)
+
+
 def load_prod(
     spark: SparkSession, wh: Warehouse, load_date: str, spec: TableSpec,
     tie_break: list[str] | None = None,
@@ -169,26 +188,26 @@ def load_prod(
     if source_rows == 0:
         return 0
     target = table_scan(spark, wh.prod, name)
-    # Only a bounded sample of the conflicting keys is brought back, for the error message.
-    clashes = conflict_keys(source, target, spec.key).select(spec.key).limit(MAX_REPORTED_KEYS).collect()
-    if clashes:
-        raise UpsertConflict(f"{wh.prod}.{name}", sorted(r[0] for r in clashes))
-    affected = affected_dates(target, source, spec.key, source_rows) | {day}
+    clashes = conflict_keys(source, target, spec.key).select(F.lit(day).alias(LOAD_DATE), spec.key, "source_rows")
+    clashes = cut_lineage(clashes)
+    refused = clashes.count()
+    if refused:
+        report_conflicts(clashes, wh, spec)
+        raise UpsertConflict(f"{wh.prod}.{name}", refused, conflict_table(wh, spec))
+    affected = affected_dates(target, source, spec.key) | {day}
     current = target.where(F.col(LOAD_DATE).isin(sorted(affected)))
-    merged = merge_upsert(current, source, spec.key, source_rows=source_rows)
+    merged = merge_upsert(current, source, spec.key)
     overwrite_partitions(merged, wh.prod, name, path, affected, wh.scratch_path(name))
     return source_rows
 
 
-def affected_dates(target: DataFrame, source: DataFrame, key: str, source_rows: int | None = None) -> set:
+def affected_dates(target: DataFrame, source: DataFrame, key: str) -> set:
     """Load dates of the target partitions holding a key of the source.
 
     Only these partitions (and the source's own dates) change in an upsert; every matched
     key lives in one of them.  The result is one value per calendar day at most.
     """
     keys = source.select(key).where(F.col(key).isNotNull()).distinct()
-    if source_rows is not None and source_rows <= BROADCAST_SOURCE_ROWS:
-        keys = F.broadcast(keys)
     dates = target.select(key, LOAD_DATE).join(keys, key, "left_semi").select(LOAD_DATE).distinct()
     return {r[0] for r in dates.collect()}
 
@@ -232,7 +251,7 @@ def daily_load(spark: SparkSession, wh: Warehouse, landing_root: str, load_date:
         try:
             load_prod(spark, wh, day, spec)
         except UpsertConflict as err:
-            failures[spec.prod_table] = err.keys
+            failures[spec.prod_table] = err.report
         counts.append(("prod", wh.prod, spec.prod_table))
     frames = [
         table_scan(spark, ns, t).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -247,20 +266,20 @@ def daily_load(spark: SparkSession, wh: Warehouse, landing_root: str, load_date:
     return LoadReport(counts=out, failures=failures)
 
 
-def replay_prod(
+def plan_replay(
     spark: SparkSession, wh: Warehouse, staged_days: DataFrame, spec: TableSpec,
     tie_break: list[str] | None = None, checkpoint=None,
-) -> ReplayResult:
-    """Write the prod table as upserting each date of `staged_days` in turn would leave it.
+) -> tuple[ReplayResult, set | None]:
+    """What upserting each date of `staged_days` in turn leaves, without writing the prod table.
 
     Builds on the prod table's current content when it has any (reattached from its path
-    if the catalog forgot it), else starts from a first load.
+    if the catalog forgot it); then only the returned load dates change and the result
+    holds only them.  A first load has no such dates and the result is the whole table.
     """
     name, path = spec.prod_table, wh.path(wh.prod, spec.prod_table)
     ensure_namespace(spark, wh.prod)
     had_data = attach_table(spark, wh.prod, name, path, staged_days.schema)
-    initial = None
-    changed: set = set()
+    initial = changed = None
     if had_data:
         # Only target partitions holding a replayed key, and the replayed dates, can change.
         target = table_scan(spark, wh.prod, name)
@@ -272,7 +291,19 @@ def replay_prod(
         result = ReplayResult(table=table, failed_dates=[], conflicts=None)
     else:
         result = replay_upserts(staged_days, spec.key, initial=initial, checkpoint=checkpoint)
-    if had_data:
+    if result.failed_dates:
+        result.conflicts = report_conflicts(result.conflicts, wh, spec)
+    return result, changed
+
+
+def replay_prod(
+    spark: SparkSession, wh: Warehouse, staged_days: DataFrame, spec: TableSpec,
+    tie_break: list[str] | None = None, checkpoint=None,
+) -> ReplayResult:
+    """Write the prod table as upserting each date of `staged_days` in turn would leave it."""
+    name, path = spec.prod_table, wh.path(wh.prod, spec.prod_table)
+    result, changed = plan_replay(spark, wh, staged_days, spec, tie_break, checkpoint)
+    if changed is not None:
         overwrite_partitions(result.table, wh.prod, name, path, changed, wh.scratch_path(name))
     else:
         replace_table(result.table, wh.prod, name, path, cluster=True)
@@ -305,15 +336,27 @@ def land_day(spark: SparkSession, tables: dict[str, DataFrame], root: str, load_
     ]
 
 
+def load_raw_days(spark: SparkSession, wh: Warehouse, landing_root: str, source: str, dates: list[dt.date]) -> DataFrame:
+    """Load the landed snapshots of many dates into a raw table, each stamped with its own date."""
+    name = CSV_NAMES[source]
+    schema = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS[source])
+    landed = csv_scan(spark, f"{landing_root.rstrip('/')}/*/{name}.csv", schema)
+    day = F.to_date(F.regexp_extract("_metadata.file_path", r"/([0-9]{8})/[^/]+\.csv(/|$)", 1), "yyyyMMdd")
+    days = landed.withColumn(LOAD_DATE, day).where(F.col(LOAD_DATE).between(F.lit(dates[0]), F.lit(dates[-1])))
+    replace_table(days, wh.raw, name, wh.path(wh.raw, name), cluster=True)
+    return table_scan(spark, wh.raw, name)
+
+
 def backfill(
     spark: SparkSession, wh: Warehouse, landing_root: str, tables: dict[str, DataFrame],
     first: dt.date | None = None, last: dt.date | None = None, checkpoint=None,
 ) -> LoadReport:
     """Replay every drop date in [first, last] in ascending order through the daily load.
 
-    All dates but the last are applied to prod in one pass; the last date then runs
-    through `daily_load` (landing, raw, staging and the per-date upsert), which leaves
-    every layer as replaying the dates one by one would.  Failing prod dates do not stop
+    All dates but the last go through every layer together: each date's snapshot is landed,
+    then loaded raw, staged, and applied to prod in date order in one pass.  The last date
+    then runs through `daily_load`, which replaces raw and staging and so leaves every
+    layer as replaying the dates one by one would.  Failing prod dates do not stop
     the replay; they are reported.
     """
     dates = [d for d in all_drop_dates(tables) if (first is None or d >= first) and (last is None or d <= last)]
@@ -321,17 +364,22 @@ def backfill(
         raise ValueError("no drop dates in the range")
     final = dates[-1]
     failures = {}
+    for source, drops in tables.items():
+        earlier = drops.where(F.col(DROP_DATE).between(F.lit(dates[0]), F.lit(final)) & (F.col(DROP_DATE) < F.lit(final)))
+        if not land_all_days(spark, earlier, landing_root, CSV_NAMES[source]).isEmpty():
+            load_raw_days(spark, wh, landing_root, source, dates[:-1])
     for spec in STAR_TABLES:
-        drops = tables[spec.source]
-        if first is not None:
-            drops = drops.where(F.col(DROP_DATE) >= F.lit(first.isoformat()).cast("date"))
-        staged = stage_days(drops, spec, until=final)
+        if not table_exists(spark, wh.raw, spec.csv_name):
+            continue
+        raw = table_scan(spark, wh.raw, spec.csv_name)
+        replace_table(spec.transform(raw), wh.staging, spec.staging_table, wh.path(wh.staging, spec.staging_table), cluster=True)
+        staged = table_scan(spark, wh.staging, spec.staging_table)
         result = replay_prod(spark, wh, staged, spec, checkpoint=checkpoint)
         if result.failed_dates:
             failures[spec.prod_table] = result.failed_dates
     land_day(spark, tables, landing_root, final.isoformat())
     report = daily_load(spark, wh, landing_root, final.isoformat())
-    for t, keys in report.failures.items():
+    for t in report.failures:
         failures.setdefault(t, []).append(final)
     report.failures = failures
     return report

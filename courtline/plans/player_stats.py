@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import sqltext as S
 from courtline.functions import equals_flag, to_date, to_double, to_int
+from courtline.functions.parse import narrow_to_int
 from courtline.operators.current import current_games, current_lines, latest_players, with_season
 from courtline.sources.drops import SOURCE_COLUMNS, read_drops
 
@@ -59,7 +60,7 @@ LINES_CTE = f"""lines AS (
 def current_box_scores(player_statistics: DataFrame) -> DataFrame:
     """The current, typed version of every identified player's box-score line."""
     lines = current_lines(player_statistics)
-    reb = to_int("reboundsDefensive") + to_int("reboundsOffensive")
+    reb = narrow_to_int((to_int("reboundsDefensive").cast("bigint") + to_int("reboundsOffensive")).cast("double"))
     return lines.select(
         "personId", "gameId", "drop_date",
         to_date("gameDate").alias("game_date"),
@@ -134,7 +135,7 @@ def season_averages(lines: DataFrame) -> DataFrame:
         gp.alias("games_played"),
         (F.sum("minutes") / gp).alias("minutes_per_game"),
         (F.sum(F.coalesce("n_points", F.lit(0))) / gp).alias("points_per_game"),
-        (F.sum(F.coalesce("n_reboundsDefensive", F.lit(0)) + F.coalesce("n_reboundsOffensive", F.lit(0))) / gp).alias("rebounds_per_game"),
+        (F.sum(F.coalesce("n_reboundsDefensive", F.lit(0)).cast("bigint") + F.coalesce("n_reboundsOffensive", F.lit(0))) / gp).alias("rebounds_per_game"),
         (F.sum(F.coalesce("n_assists", F.lit(0))) / gp).alias("assists_per_game"),
     )
 
@@ -205,7 +206,7 @@ def double_doubles(lines: DataFrame) -> DataFrame:
     """Per player and season: lines, double-doubles and triple-doubles."""
     cats = [
         F.coalesce("n_points", F.lit(0)),
-        F.coalesce("n_reboundsDefensive", F.lit(0)) + F.coalesce("n_reboundsOffensive", F.lit(0)),
+        F.coalesce("n_reboundsDefensive", F.lit(0)).cast("bigint") + F.coalesce("n_reboundsOffensive", F.lit(0)),
         F.coalesce("n_assists", F.lit(0)),
         F.coalesce("n_steals", F.lit(0)),
         F.coalesce("n_blocks", F.lit(0)),
@@ -662,7 +663,7 @@ def similar_players(lines: DataFrame, k: int = 5, checkpoint=None) -> DataFrame:
     from courtline.operators.neighbours import k_nearest
 
     played = lines.where(F.col("played")).withColumn(
-        "rebounds", F.coalesce("n_reboundsDefensive", F.lit(0)) + F.coalesce("n_reboundsOffensive", F.lit(0))
+        "rebounds", F.coalesce("n_reboundsDefensive", F.lit(0)).cast("bigint") + F.coalesce("n_reboundsOffensive", F.lit(0))
     )
     means = played.groupBy("personId").agg(
         F.count(F.lit(1)).alias("_games"),

@@ -154,7 +154,7 @@ def home_court(games: DataFrame) -> DataFrame:
     return g.groupBy("season", "game_type").agg(
         F.count(F.lit(1)).alias("games"),
         F.count(F.when(F.col("home_score") > F.col("away_score"), 1)).alias("home_wins"),
-        F.avg(F.col("home_score") - F.col("away_score")).alias("mean_margin"),
+        F.avg(F.col("home_score").cast("bigint") - F.col("away_score")).alias("mean_margin"),
     ).select("season", "game_type", "games", "home_wins", (F.col("home_wins") / F.col("games")).alias("home_win_rate"), "mean_margin")
 
 
@@ -242,7 +242,7 @@ def season_box_totals(team_statistics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.sum("pts").cast("bigint").alias("points"),
         F.sum("opp").cast("bigint").alias("opp_points"),
-        F.avg(F.col("pts") - F.col("opp")).alias("avg_margin"),
+        F.avg(F.col("pts").cast("bigint") - F.col("opp")).alias("avg_margin"),
         (F.coalesce(F.sum("dreb"), F.lit(0)) + F.coalesce(F.sum("oreb"), F.lit(0))).cast("bigint").alias("rebounds"),
         F.sum("ast").cast("bigint").alias("assists"),
         F.sum("tpa").alias("_tpa"), F.sum("fga").alias("_fga"),
@@ -438,7 +438,7 @@ def margin_ratings(games: DataFrame, checkpoint=None) -> DataFrame:
     their ratio, and each component then fits its ratings, centred to sum to zero.
     """
     g = scored_games(games).select(
-        "gameId", "season", "hometeamId", "awayteamId", (F.col("home_score") - F.col("away_score")).alias("margin")
+        "gameId", "season", "hometeamId", "awayteamId", (F.col("home_score").cast("bigint") - F.col("away_score")).alias("margin")
     )
     comps = connected_components(
         g.select(F.concat_ws("|", F.col("season").cast("string"), "hometeamId").alias("src"),

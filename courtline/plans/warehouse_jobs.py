@@ -95,7 +95,10 @@ def _prod_upsert(spark: SparkSession, data_dir: str, source: str, tie_break=None
     staged = loads.stage_days(read_drops(spark, data_dir, source), spec)
     result = loads.replay_prod(spark, wh, staged, spec, tie_break=tie_break, checkpoint=cut_lineage)
     if result.failed_dates:
-        print(f"{spec.prod_table}: {len(result.failed_dates)} load date(s) failed and were skipped")
+        print(
+            f"{spec.prod_table}: {len(result.failed_dates)} load date(s) failed and were skipped; "
+            f"their conflicting keys are in {loads.conflict_table(wh, spec)}"
+        )
     return result.table
 
 

@@ -117,8 +117,6 @@ def attach_table(
             f"PARTITIONED BY (`{LOAD_DATE}`) LOCATION '{path}'"
         )
         spark.catalog.recoverPartitions(f"{namespace}.{table}")
-    elif exists:
-        spark.catalog.recoverPartitions(f"{namespace}.{table}")
     return exists
 
 
@@ -138,8 +136,7 @@ def replace_table(
     """Create or wholly replace a table partitioned by `dwh_date`; earlier dates are gone.
 
     `cluster` range-partitions the rows by date first, worth its shuffle when the rows
-    span many load dates.  The plan writing the table must not read it; `overwrite_from`
-    covers that case.
+    span many load dates.  The plan writing the table must not read it.
     """
     spark = df.sparkSession
     if cluster:
@@ -158,22 +155,6 @@ def replace_table(
     )
 
 
-def overwrite_from(
-    df: DataFrame, namespace: str, table: str, path: str, scratch: str
-) -> None:
-    """Replace a table with rows computed from the table itself.
-
-    The rows are first written to a scratch path and read back with their schema, so the
-    final overwrite no longer reads the table it replaces.  The scratch copy is kept until
-    the overwrite has succeeded; there must be only one writer at a time.
-    """
-    spark = df.sparkSession
-    schema = df.schema
-    cluster_by_load_date(df).write.mode("overwrite").partitionBy(LOAD_DATE).parquet(scratch)
-    staged = spark.read.schema(schema).parquet(scratch).select(*schema.names)
-    replace_table(staged, namespace, table, path, cluster=False)
-
-
 def overwrite_partitions(
     df: DataFrame, namespace: str, table: str, path: str, dates, scratch: str
 ) -> None:
@@ -184,10 +165,25 @@ def overwrite_partitions(
     has rows for, and a date left without rows is overwritten empty.  Other dates are not
     touched, so a day's upsert costs the partitions it changes, not the whole table.
     """
-    spark = df.sparkSession
-    schema = df.schema
     cluster_by_load_date(df).write.mode("overwrite").partitionBy(LOAD_DATE).parquet(scratch)
-    staged = spark.read.schema(schema).parquet(scratch).select(*schema.names)
+    copy_partitions(df.sparkSession, scratch, df.schema, namespace, table, path, dates)
+    remove_own(df.sparkSession, scratch)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch copy that the caller has just written itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def copy_partitions(
+    spark: SparkSession, prepared: str, schema: StructType, namespace: str, table: str, path: str, dates
+) -> None:
+    """Replace the given load dates of a table with the rows prepared at another path.
+
+    Copying again gives the same table, so a copy that was interrupted is simply repeated.
+    """
+    staged = spark.read.schema(schema).parquet(prepared).select(*schema.names)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

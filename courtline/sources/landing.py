@@ -46,9 +46,12 @@ def landing_path(root: str, load_date: str | dt.date, csv_name: str) -> str:
     return f"{root.rstrip('/')}/{day.strftime('%Y%m%d')}/{csv_name}.csv"
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV with every column as text; empty fields become NULL."""
-    reader = spark.read
+def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a header CSV with every column as text; empty fields become NULL.
+
+    A given schema saves reading the header first; a header that differs from it is an error.
+    """
+    reader = spark.read.schema(schema).option("enforceSchema", False) if schema else spark.read
     for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.csv(path)
@@ -97,6 +100,8 @@ def land_all_days(
     day_col = "landing_day"
     staged = f"{root.rstrip('/')}/_landing_{csv_name}"
     out = drops.withColumn(day_col, F.date_format(F.col(date_col), "yyyyMMdd")).drop(date_col)
+    # Each task then holds few days, so the files number about tasks + days.
+    out = out.repartitionByRange(F.col(day_col), F.xxhash64(*out.columns))
     writer = out.write.mode("overwrite").partitionBy(day_col)
     for k, v in CSV_WRITE_OPTIONS.items():
         writer = writer.option(k, v)
@@ -106,7 +111,7 @@ def land_all_days(
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(staged)
     fs = base.getFileSystem(conf)
-    days = []
+    moves = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith(day_col + "="):
@@ -117,9 +122,10 @@ def land_all_days(
             raise FileExistsError(
                 f"{target} is already landed; land a single day with landing_write to replace it"
             )
+        moves.append((day, status.getPath(), target))
+    for _, source, target in moves:
         fs.mkdirs(target.getParent())
-        fs.rename(status.getPath(), target)
-        days.append(day)
+        fs.rename(source, target)
     return spark.createDataFrame(
-        [(dt.datetime.strptime(d, "%Y%m%d").date(),) for d in sorted(days)], "load_date date"
+        [(dt.datetime.strptime(d, "%Y%m%d").date(),) for d in sorted(m[0] for m in moves)], "load_date date"
     )

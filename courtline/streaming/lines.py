@@ -3,14 +3,12 @@
 The stream keeps, in Spark's state store, the current version of every identified line:
 the maximum of (drop date, columns...) per (personId, gameId), so a later drop replaces an
 earlier one whatever order the files arrive in.  In update mode each micro-batch emits the
-keys it touched with their current version; `foreachBatch` then
+keys it touched with their current version.  `foreachBatch` stores these versions, and the
+difference they make to the season totals: the previous version's points and line are
+retracted, the new ones added.
 
-* replaces those keys in the latest-lines table, and
-* applies to the season totals the difference between each key's new and previous
-  version: the previous version's points and line are retracted, the new ones added.
-
-Both tables and the stream checkpoint live in the shared folder, so state and progress
-survive restarts; a marker per committed batch makes a replayed batch a no-op.
+Both are stored under the batch's id in the shared folder, as is the stream checkpoint, so
+progress survives restarts and a batch that runs again replaces its own rows.
 """
 
 from __future__ import annotations
@@ -20,9 +18,9 @@ from pyspark.sql import functions as F
 
 from courtline.functions import season_of, to_date, to_double, to_int
 from courtline.operators.current import UNKNOWN_PERSON
-from courtline.session import cut_lineage, run_dir
+from courtline.session import run_dir
 from courtline.sources.drops import DROP_DATE, SOURCE_COLUMNS, read_drops
-from courtline.streaming.drops import LOAD_DATE, batch_done, land_in_chunks, mark_batch, snapshot_stream
+from courtline.streaming.drops import LOAD_DATE, land_in_chunks, read_batches, snapshot_stream, write_batch
 
 KEYS = ["personId", "gameId"]
 LATEST_SCHEMA = "personId string, gameId string, drop_date date, points int, minutes double, season int"
@@ -45,91 +43,64 @@ def current_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-def _swap(df: DataFrame, path: str, generation: int) -> str:
-    """Write a new generation of a state table; readers follow the `current` pointer."""
-    out = f"{path}/gen={generation}"
-    df.write.mode("overwrite").parquet(out)
-    return out
-
-
 class LineState:
-    """Latest-lines and season-totals tables kept under one folder, one generation per batch.
+    """Line versions and changes of season totals, kept by micro-batch under one folder.
 
-    A batch writes both tables as a new generation, then switches one pointer file that
-    names both; readers follow the pointer, so the two tables always change together.
+    A batch only ever writes under its own id and reads earlier ones, so running it again
+    gives the same rows, and its cost follows the lines it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _current(self) -> dict:
-        from courtline.sources.landing import path_exists
-
-        pointer = f"{self.root}/current"
-        if not path_exists(self.spark, pointer):
-            return {}
-        return dict(r[0].split("\t", 1) for r in self.spark.read.text(pointer).collect())
+    def versions(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.root}/versions", LATEST_SCHEMA)
 
-    def _point(self, paths: dict) -> None:
-        text = [(f"{k}\t{v}",) for k, v in sorted(paths.items())]
-        self.spark.createDataFrame(text, "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/current"
-        )
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        values = [c for c in versions.columns if c not in (*KEYS, "batch")]
+        newest = versions.groupBy(*KEYS).agg(F.max(F.struct("batch", *values)).alias("_v"))
+        return newest.select(*KEYS, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def latest(self) -> DataFrame:
-        p = self._current().get("latest")
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(p) if p else self.spark.createDataFrame([], LATEST_SCHEMA)
+        """The current version of every line."""
+        return self._newest(self.versions())
 
     def totals(self) -> DataFrame:
-        p = self._current().get("totals")
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(p) if p else self.spark.createDataFrame([], TOTALS_SCHEMA)
-
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Fold one batch of current versions into both tables."""
-        updates = cut_lineage(updates)
-        old = self.latest()
-        previous = old.join(updates.select(*KEYS), KEYS, "left_semi")
-        # Retract the previous versions, add the new ones; lines without a season do not count.
-        delta = (
-            updates.select("personId", "season", F.lit(1).alias("dl"), F.coalesce("points", F.lit(0)).alias("dp"))
-            .unionByName(previous.select("personId", "season", F.lit(-1).alias("dl"),
-                                         (-F.coalesce("points", F.lit(0))).alias("dp")))
+        """Lines and points of every player and season: the sum of all batches' changes."""
+        changes = read_batches(self.spark, f"{self.root}/changes", TOTALS_SCHEMA)
+        return changes.groupBy("personId", "season").agg(
+            F.sum("lines").alias("lines"), F.sum("points").alias("points")
+        ).where(F.col("lines") > 0)
+
+    def apply(self, updates: DataFrame, batch_id: int, after_step=lambda step, batch_id: None) -> None:
+        """Record one batch of current versions, and what they change in the totals."""
+        write_batch(updates, f"{self.root}/versions", batch_id)
+        after_step("versions", batch_id)
+        versions = self.versions()
+        updates = versions.where(F.col("batch") == batch_id)
+        earlier = versions.where(F.col("batch") < batch_id).join(updates.select(*KEYS), KEYS, "left_semi")
+        points = F.coalesce("points", F.lit(0)).cast("bigint")
+        # The replaced versions are retracted; lines without a season do not count.
+        changes = (
+            updates.select("personId", "season", F.lit(1).alias("lines"), points.alias("points"))
+            .unionByName(self._newest(earlier).select("personId", "season", F.lit(-1).alias("lines"), (-points).alias("points")))
             .where(F.col("season").isNotNull())
             .groupBy("personId", "season")
-            .agg(F.sum("dl").alias("dl"), F.sum("dp").alias("dp"))
-        )
-        totals = self.totals()
-        merged = (
-            totals.join(delta, ["personId", "season"], "full_outer")
-            .select(
-                "personId", "season",
-                (F.coalesce("lines", F.lit(0)) + F.coalesce("dl", F.lit(0))).cast("bigint").alias("lines"),
-                (F.coalesce("points", F.lit(0)) + F.coalesce("dp", F.lit(0))).cast("bigint").alias("points"),
-            )
-            .where(F.col("lines") > 0)
+            .agg(F.sum("lines").alias("lines"), F.sum("points").alias("points"))
         )
-        latest = old.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates.select(*old.columns))
-        self._point({
-            "latest": _swap(latest, f"{self.root}/latest", batch_id),
-            "totals": _swap(merged, f"{self.root}/totals", batch_id),
-        })
+        write_batch(changes, f"{self.root}/changes", batch_id)
+        after_step("changes", batch_id)
 
 
-def run_line_stream(spark: SparkSession, landing_root: str, state_root: str) -> LineState:
+def run_line_stream(spark: SparkSession, landing_root: str, state_root: str, after_step=lambda step, batch_id: None) -> LineState:
     """Process every landed snapshot not yet committed into the line state, then stop."""
     state = LineState(spark, state_root)
-    markers = f"{state_root}/_committed"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        if not batch_done(spark, markers, batch_id):
-            state.apply(batch, batch_id)
-            mark_batch(spark, markers, batch_id)
-
     query = (
         current_versions(snapshot_stream(spark, landing_root))
         .writeStream.outputMode("update")
-        .foreachBatch(fold)
+        .foreachBatch(lambda batch, batch_id: state.apply(batch, batch_id, after_step))
         .option("checkpointLocation", f"{state_root}/stream")
         .trigger(availableNow=True)
         .start()

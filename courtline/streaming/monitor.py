@@ -1,15 +1,14 @@
 """Streaming drop monitor and event-time windowed line counts.
 
-Drop monitor: as snapshots stream in, one report row per drop date: lines, distinct games
-and players, lines more than a week late, and undated lines.  The report is current after
-every batch; a drop's row is also appended once to an append-only log when a later drop
-arrives, which completes it.  Line counts add up across
-micro-batches; distinct games and players are kept exactly by remembering each drop's
-(drop, id) keys in a key table and counting only keys a batch adds.  A marker per
-committed batch makes a replayed batch a no-op.
+Drop monitor: one report row per drop date: lines, distinct games and players, lines more
+than a week late, and undated lines.  A snapshot is complete when its folder appears, so its row
+is final and is appended once, in the batch that reads it.
 
 Windowed counts: box-score lines per game-date window, with a watermark on game time so
-rows arriving after it are dropped and each window is appended once, when it closes.
+rows arriving after it are dropped.  Every batch stores the windows it changed, and the
+newest count of a window is the current one.
+
+Batches store their rows under their own id; one that runs again replaces them.
 """
 
 from __future__ import annotations
@@ -18,93 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import to_date
-from courtline.session import cut_lineage, run_dir
+from courtline.session import run_dir
 from courtline.sources.drops import DROP_DATE, read_drops
-from courtline.sources.landing import path_exists
-from courtline.streaming.drops import LOAD_DATE, batch_done, land_in_chunks, mark_batch, snapshot_stream
+from courtline.streaming.drops import LOAD_DATE, land_in_chunks, read_batches, snapshot_stream, write_batch
 
 REPORT_SCHEMA = "drop_date date, lines bigint, games bigint, players bigint, late_lines bigint, undated_lines bigint"
-KEYS_SCHEMA = "drop_date date, kind string, id string"
 # A line is late when its game date is more than this many days before its drop.
 LATE_AFTER_DAYS = 7
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def drop_batch_figures(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-drop additive counts, distinct (drop, kind, id) keys) of one micro-batch."""
+def drop_figures(batch: DataFrame) -> DataFrame:
+    """One report row per drop in a batch of landed lines."""
     d = to_date("gameDate")
-    rows = batch.select(
-        F.col(LOAD_DATE).alias(DROP_DATE), "gameId", "personId",
-        (F.datediff(F.col(LOAD_DATE), d) > LATE_AFTER_DAYS).alias("_late"), d.isNull().alias("_undated"),
-    )
-    sums = rows.groupBy(DROP_DATE).agg(
+    return batch.groupBy(F.col(LOAD_DATE).alias(DROP_DATE)).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_late"), 1)).alias("late_lines"),
-        F.count(F.when(F.col("_undated"), 1)).alias("undated_lines"),
+        F.countDistinct("gameId").alias("games"),
+        F.countDistinct("personId").alias("players"),
+        F.count(F.when(F.datediff(F.col(LOAD_DATE), d) > LATE_AFTER_DAYS, 1)).alias("late_lines"),
+        F.count(F.when(d.isNull(), 1)).alias("undated_lines"),
     )
-    keys = rows.select(DROP_DATE, F.lit("game").alias("kind"), F.col("gameId").alias("id")).unionByName(
-        rows.select(DROP_DATE, F.lit("player").alias("kind"), F.col("personId").alias("id"))
-    ).where(F.col("id").isNotNull()).distinct()
-    return sums, keys
 
 
 def run_drop_monitor(spark: SparkSession, landing_root: str, state_root: str) -> DataFrame:
-    """Process every landed snapshot not yet committed into the drop report, then stop."""
-    markers = f"{state_root}/_committed"
-    report_path, keys_path = f"{state_root}/report", f"{state_root}/keys"
-    closed_path = f"{state_root}/closed"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, markers, batch_id):
-            return
-        sums, keys = drop_batch_figures(cut_lineage(batch))
-        seen = _read(spark, keys_path, KEYS_SCHEMA)
-        new_keys = cut_lineage(keys.join(seen, [DROP_DATE, "kind", "id"], "left_anti"))
-        added = new_keys.groupBy(DROP_DATE).agg(
-            F.count(F.when(F.col("kind") == "game", 1)).alias("new_games"),
-            F.count(F.when(F.col("kind") == "player", 1)).alias("new_players"),
-        )
-        old = _read(spark, report_path, REPORT_SCHEMA)
-        z = F.lit(0)
-        report = (
-            old.join(sums.join(added, DROP_DATE, "full_outer"), DROP_DATE, "full_outer")
-            .select(
-                DROP_DATE,
-                *[
-                    (F.coalesce(old[c], z) + F.coalesce(inc, z)).cast("bigint").alias(c)
-                    for c, inc in [
-                        ("lines", sums["lines"]), ("games", F.col("new_games")), ("players", F.col("new_players")),
-                        ("late_lines", sums["late_lines"]), ("undated_lines", sums["undated_lines"]),
-                    ]
-                ],
-            )
-        )
-        report.write.mode("overwrite").parquet(f"{report_path}_next")
-        new_keys.write.mode("append").partitionBy(DROP_DATE).parquet(keys_path)
-        spark.read.schema(REPORT_SCHEMA).parquet(f"{report_path}_next").write.mode("overwrite").parquet(report_path)
-        # Drops arrive in date order: once a later drop is seen, an earlier drop is complete
-        # and its row is appended, once, to the append-only log of closed drops.
-        current = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
-        newest = current.agg(F.max(DROP_DATE)).first()[0]
-        logged = _read(spark, closed_path, REPORT_SCHEMA).select(DROP_DATE)
-        closing = current.where(F.col(DROP_DATE) < F.lit(newest)).join(logged, DROP_DATE, "left_anti")
-        closing.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(closed_path)
-        mark_batch(spark, markers, batch_id)
-
+    """Append a report row for every drop landed since the last run, then stop."""
     query = (
         snapshot_stream(spark, landing_root)
-        .writeStream.foreachBatch(fold)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_batch(drop_figures(batch), f"{state_root}/report", batch_id))
         .option("checkpointLocation", f"{state_root}/stream")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return _read(spark, report_path, REPORT_SCHEMA)
+    return read_batches(spark, f"{state_root}/report", REPORT_SCHEMA).drop("batch")
 
 
 def streaming_drop_monitor_job(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -123,7 +67,7 @@ WATERMARK = "30 days"
 
 
 def run_windowed_counts(spark: SparkSession, landing_root: str, state_root: str) -> DataFrame:
-    """Append closed game-date windows with their line counts, then stop."""
+    """Count lines per game-date window, those still open included, then stop."""
     game_ts = F.to_timestamp(to_date("gameDate"))
     counted = (
         snapshot_stream(spark, landing_root)
@@ -139,15 +83,16 @@ def run_windowed_counts(spark: SparkSession, landing_root: str, state_root: str)
         )
     )
     query = (
-        counted.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{state_root}/windows")
+        counted.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{state_root}/windows", batch_id))
         .option("checkpointLocation", f"{state_root}/stream")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("window_start date, window_end date, lines bigint").parquet(f"{state_root}/windows")
+    counts = read_batches(spark, f"{state_root}/windows", "window_start date, window_end date, lines bigint")
+    newest = counts.groupBy("window_start", "window_end").agg(F.max(F.struct("batch", "lines")).alias("_v"))
+    return newest.select("window_start", "window_end", F.col("_v.lines").alias("lines"))
 
 
 def streaming_windowed_game_counts_job(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

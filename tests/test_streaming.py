@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
+
 from courtline.plans import player_stats as ps
 from courtline.plans import warehouse_jobs as wj
+from courtline.plans.staging import SPECS
+from courtline.sources.catalog import Warehouse, table_scan
+from courtline.sources.drops import read_drops
 from courtline.streaming import incremental, lines, monitor
+from courtline.streaming.drops import land_in_chunks
 from tests.conftest import _rows, assert_same_rows, duck, duck_frame
 
 
@@ -37,27 +43,62 @@ def test_drop_monitor_equals_batch_counts(spark, sf0001):
     assert_same_rows(got, duck_frame(sf0001, monitor.STREAMING_DROP_MONITOR_SQL))
 
 
-def test_windowed_counts_never_exceed_batch_counts(spark, sf0001):
+def test_windowed_counts_cover_every_week(spark, sf0001):
     from courtline.functions import sqltext as S
 
     got = {r.window_start: r.lines for r in monitor.streaming_windowed_game_counts_job(spark, sf0001, runs=3).collect()}
     batch = dict(duck(sf0001).execute(f"""
         SELECT DATE '1970-01-01' + CAST(7 * floor(({S.dt('gameDate')} - DATE '1970-01-01') / 7) AS INTEGER) AS w, count(*)
         FROM player_statistics WHERE {S.dt('gameDate')} IS NOT NULL GROUP BY w""").fetchall())
-    assert got and set(got) <= set(batch)
+    assert set(got) == set(batch)
+    # Only lines landed after their week had passed the watermark may be missing.
     assert all(0 < v <= batch[w] for w, v in got.items())
-
-
-def test_drop_monitor_appends_closed_drops_once(spark, sf0001):
-    import glob
-    import os
-
-    from courtline.session import shared_dir
-
-    before = set(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "courtline-monitor-*")))
-    report = {r.drop_date: tuple(r) for r in monitor.streaming_drop_monitor_job(spark, sf0001, runs=3).collect()}
-    root = (set(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "courtline-monitor-*"))) - before).pop()
-    closed = spark.read.parquet(os.path.join(root, "state", "closed")).drop("batch_id").collect()
-    dates = [r.drop_date for r in closed]
-    assert len(dates) == len(set(dates)) == len(report) - 1
-    assert all(tuple(r) == report[r.drop_date] for r in closed)
+    assert sum(got.values()) > 0.9 * sum(batch.values())
+
+
+class Stopped(Exception):
+    pass
+
+
+def _run_with_stops(run, steps):
+    """Run a stream, stopping it once after every named step and restarting it."""
+    for step in steps:
+        def stop(at, batch_id, step=step):
+            if at == step:
+                raise Stopped(step)
+
+        try:
+            run(stop)
+        except StreamingQueryException:
+            continue
+    run(lambda step, batch_id: None)
+
+
+def _few_drops(spark, data_dir, days):
+    drops = read_drops(spark, data_dir, "player_statistics")
+    dates = [r[0] for r in drops.select("drop_date").distinct().orderBy("drop_date").limit(days).collect()]
+    return drops.where(drops.drop_date.isin(dates))
+
+
+def test_incremental_load_survives_a_stop_after_every_step(spark, sf0001, scratch_dir):
+    drops = _few_drops(spark, sf0001, 12)
+    tables = []
+    for name, steps in (("whole", []), ("stopped", ["prepared", "copied", "committed"])):
+        root = f"{scratch_dir}/{name}"
+        wh = Warehouse.fresh(root)
+        for _ in land_in_chunks(spark, drops, f"{root}/landing", 2):
+            _run_with_stops(lambda stop: incremental.run_incremental_load(spark, wh, f"{root}/landing", f"{root}/state", stop), steps)
+        tables.append(table_scan(spark, wh.prod, SPECS["player_statistics"].prod_table))
+    _same(*tables)
+
+
+def test_line_state_survives_a_stop_after_every_step(spark, sf0001, scratch_dir):
+    drops = _few_drops(spark, sf0001, 12)
+    states = []
+    for name, steps in (("whole", []), ("stopped", ["versions", "changes"])):
+        root = f"{scratch_dir}/{name}"
+        for _ in land_in_chunks(spark, drops, f"{root}/landing", 2):
+            _run_with_stops(lambda stop: lines.run_line_stream(spark, f"{root}/landing", f"{root}/state", stop), steps)
+        states.append(lines.LineState(spark, f"{root}/state"))
+    _same(states[0].latest(), states[1].latest())
+    _same(states[0].totals(), states[1].totals())

@@ -18,8 +18,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_merge_contract(spark, broadcast):
+def test_merge_contract(spark):
     target = spark.createDataFrame(
         [(1, "old", D0), (2, "old-a", D0), (2, "old-b", D0), (3, "keep", D0), (None, "tnull", D0)], SCHEMA
     )
@@ -27,7 +26,7 @@ def test_merge_contract(spark, broadcast):
         [(1, None, D1), (2, "new", D1), (4, "ins-a", D1), (4, "ins-b", D1), (None, "snull", D1)], SCHEMA
     )
     assert conflict_keys(source, target, "k").count() == 0
-    merged = merge_upsert(target, source, "k", source_rows=5 if broadcast else None)
+    merged = merge_upsert(target, source, "k")
     assert _rows(merged) == _rows(
         spark.createDataFrame(
             [(1, None, D1), (2, "new", D1), (2, "new", D1), (3, "keep", D0), (4, "ins-a", D1),
@@ -37,6 +36,21 @@ def test_merge_contract(spark, broadcast):
     )
 
 
+def test_every_conflicting_key_is_reported(spark, scratch_dir):
+    from courtline.plans import loads
+    from courtline.plans.staging import SPECS
+    from courtline.sources.catalog import Warehouse
+
+    spec, wh = SPECS["team_statistics"], Warehouse.fresh(scratch_dir)
+    keys = spark.range(1500).selectExpr("cast(id as int) id").collect()
+    schema = f"{spec.key} int, name string, dwh_date date"
+    rows = [(r.id, "first", D0) for r in keys] + [(r.id, name, D1) for r in keys for name in ("a", "b")]
+    result = loads.replay_prod(spark, wh, spark.createDataFrame(rows, schema), spec)
+    assert result.failed_dates == [D1]
+    reported = spark.table(loads.conflict_table(wh, spec)).select(spec.key, "source_rows").collect()
+    assert sorted(map(tuple, reported)) == [(r.id, 2) for r in keys]
+
+
 def test_conflict_names_the_key(spark):
     target = spark.createDataFrame([(1, "old", D0), (5, "only-target", D0)], SCHEMA)
     source = spark.createDataFrame(
