@@ -123,7 +123,7 @@ def collect_features(df: DataFrame, text: str, at_most: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["x"])
 
     found = [r["x"] for r in picked.mapInArrow(measure, "x binary").collect()]
-    return np.frombuffer(b"".join(found), "<f4").reshape(len(found), -1).astype(float)
+    return np.array([np.frombuffer(x, "<f4") for x in found], float)
 
 
 def learn_quality(trusted: DataFrame, unlabelled: DataFrame, text: str = "text", at_most: int = 8_000) -> QualityModel:
