@@ -61,6 +61,7 @@ class WordBpe:
         self.lookahead = sufficient_lookahead(merges, length)
         self.buffer = 2 * (self.lookahead + max(length.values(), default=1))
         self.symbol = {byte: character for character, byte in byte_symbols().items()}
+        self.known: dict[str, list[int]] = {}
         self.specials = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.marker = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
         self.word = regex.compile(next(
@@ -117,7 +118,17 @@ class WordBpe:
             yield from ((run, False) for run in runs if run)
 
     def chunk_ids(self, chunk: str) -> list[int]:
-        return [i for word in self.word.findall(chunk) for i in self.word_ids(word)]
+        found: list[int] = []
+        for word in self.word.findall(chunk):
+            ids = self.known.get(word)
+            if ids is None:
+                ids = list(self.word_ids(word))
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                if len(word) <= 64:
+                    self.known[word] = ids
+            found += ids
+        return found
 
     def encode(self, text: str) -> Iterator[int]:
         """The ids of a text, one after another."""
