@@ -6,9 +6,10 @@ gives every further signature coordinate, so two permutations do the work of
 hundreds.  Documents that agree on all rows of a band share a bucket and are candidates.
 
 Equal sets are merged first.  Within a bucket every set is compared with one hub, not with all
-others; buckets whose members are not yet connected are tried with other hubs, and the pairs
-that then still lie in different groups are compared in full.  Every link is confirmed on the
-whole shingle sets.
+others, and then with a second one.  In buckets that still hold several groups, the sets outside the
+largest group are compared with all others, block by block: a block counts the shared shingles of
+its sets as one matrix product and returns only links.  Every link is confirmed on the whole
+shingle sets.
 """
 
 from __future__ import annotations
@@ -28,9 +29,16 @@ BANDS, ROWS = 30, 5
 COORDINATES = BANDS * ROWS
 SLOTS = 1 << 20
 HUB_ROUNDS = 2
-#: Sets as similar as asked differ in about a tenth of 128 sketch bits; this many are over six
-#: standard deviations away for a similarity of 0.8 and more.
-MOST_BITS_APART = 34
+#: A block holds about this many sets at most, and about this many shingles unless one set has more.
+BLOCK_SETS, BLOCK_SHINGLES = 1_000, 2_000_000
+#: Shingles per matrix product, which bounds a block's memory.
+BLOCK_COLUMNS = 4_096
+
+
+def most_bits_apart(percent: int) -> int:
+    """Differing bits of 128 that linked sets stay below by six standard deviations."""
+    differing = (1 - percent / 100) / 2
+    return int(np.ceil(128 * differing + 6 * np.sqrt(128 * differing * (1 - differing))))
 
 
 def slot_ranks() -> np.ndarray:
@@ -101,6 +109,79 @@ def full_sets(df: DataFrame, width: int) -> DataFrame:
     return df.select("id", "text").mapInArrow(collect, "id long, shingles array<long>")
 
 
+def shared_shingles(sizes: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `left` shares with each of `right`; the sets lie in `shingles` one after another."""
+    n_sets = len(sizes)
+    rows = np.repeat(np.arange(n_sets), sizes)
+    _, columns, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    often = counts > 1
+    rows, columns = rows[often[columns]], (np.cumsum(often) - 1)[columns[often[columns]]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    shared = np.zeros((len(left), len(right)))
+    n_columns = int(often.sum())
+    for first in range(0, n_columns, BLOCK_COLUMNS):
+        part = slice(*np.searchsorted(columns, [first, first + BLOCK_COLUMNS]))
+        holds = np.zeros((n_sets, min(BLOCK_COLUMNS, n_columns - first)), np.float32)
+        holds[rows[part], columns[part] - first] = 1
+        shared += holds[left] @ holds[right].T
+    return shared
+
+
+def links_between_groups(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different components within a bucket, at least one for each pair of a set and a component.
+
+    `labelled` holds (bucket, id, n_shingles, component).  A bucket's outsiders, the sets outside its
+    largest component, meet all its sets in a grid of blocks, so no task holds a whole bucket.
+    """
+    buckets = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size")
+    ).groupBy("bucket").agg(
+        F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("components")
+    ).where("components > 1")
+
+    def blocks(n: F.Column, size: F.Column) -> F.Column:
+        return F.ceil(F.greatest(n / BLOCK_SETS, size / BLOCK_SHINGLES)).cast("int")
+
+    buckets = buckets.select(
+        "bucket", "main.component", blocks(F.col("n"), F.col("size")).alias("n_right"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("n_left"),
+    ).withColumnRenamed("component", "main")
+    turn = F.xxhash64("id")
+    members = labelled.join(buckets, "bucket").select(
+        "bucket", "id", "component", "n_left", "n_right", F.pmod(turn, "n_right").cast("int").alias("in_right"),
+        F.when(F.col("component") != F.col("main"), F.pmod(turn, "n_left").cast("int")).alias("in_left"),
+    )
+    as_right = F.transform(F.sequence(F.lit(0), F.col("n_left") - 1), lambda x: F.struct(x.alias("left"), F.col("in_right").alias("right")))
+    as_left = F.transform(F.sequence(F.lit(0), F.col("n_right") - 1), lambda x: F.struct(F.col("in_left").alias("left"), x.alias("right")))
+    placed = members.select(
+        "bucket", "id", "component", "in_left", "in_right",
+        F.explode(F.when(F.col("in_left").isNull(), as_right).otherwise(F.array_union(as_right, as_left))).alias("block"),
+    ).select("*", "block.left", "block.right").drop("block")
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, component, in_left, in_right = (block.column(c).to_numpy() for c in ("id", "component", "in_left", "in_right"))
+        lists = block.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        left = np.flatnonzero(in_left == block.column("left")[0].as_py())
+        right = np.flatnonzero(in_right == block.column("right")[0].as_py())
+        a = b = np.zeros(0, np.int64)
+        if len(left) and len(right):
+            shared = shared_shingles(sizes, lists.flatten().to_numpy(), left, right)
+            either = sizes[left][:, None] + sizes[right] - shared
+            linked = (100 * shared >= percent * either) & (component[left][:, None] != component[right])
+            x, y = np.nonzero(linked)
+            _, first = np.unique(np.stack([x, component[right[y]]]), axis=1, return_index=True)
+            a, b = ids[left[x[first]]], ids[right[y[first]]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    # A stated number of partitions keeps small rows with much work from being gathered into few tasks.
+    partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = ["bucket", "left", "right"]
+    return placed.join(sets, "id").repartition(partitions, *block).groupBy(*block).applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -123,7 +204,7 @@ def near_duplicates(
     same_set = ["set_hash", "set_check", "n_shingles"]
     classes = stored(sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("rep")), "classes")
     entries = sketches.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select(
-        "id", "bits", "more_bits", F.explode("bands").alias("bucket")
+        "id", "n_shingles", "bits", "more_bits", F.explode("bands").alias("bucket")
     )
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = stored(entries.join(shared, "bucket"), "entries")
@@ -144,30 +225,25 @@ def near_duplicates(
             100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))
         ).select("a", "b")
 
+    def label(links: DataFrame) -> DataFrame:
+        return connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
+
     links = None
     labelled = entries.withColumn("component", F.col("id"))
-    for attempt in range(HUB_ROUNDS + 1):
+    for attempt in range(HUB_ROUNDS):
         member = F.struct("id", "bits", "more_bits", "component")
-        buckets = labelled.groupBy("bucket").agg(
+        hubs = labelled.groupBy("bucket").agg(
             F.min(F.struct(F.xxhash64("id", "bucket", F.lit(attempt)).alias("turn"), "id", "bits", "more_bits", "component")).alias("y"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high")
-        if attempt < HUB_ROUNDS:
-            pairs = labelled.select("bucket", member.alias("x")).join(buckets.select("bucket", "y"), "bucket")
-        else:
-            open_rows = labelled.join(buckets.select("bucket"), "bucket", "left_semi").select("bucket", member.alias("x"))
-            pairs = open_rows.join(open_rows.withColumnRenamed("x", "y"), "bucket").where("x.id < y.id")
-        found = stored(
-            confirmed(pairs.where((F.col("x.component") != F.col("y.component")) & (apart("x", "y") <= MOST_BITS_APART))),
-            f"links-{attempt}",
-        )
-        if attempt and found.isEmpty():
-            continue
+        pairs = labelled.select("bucket", member.alias("x")).join(hubs.select("bucket", "y"), "bucket")
+        near = (F.col("x.component") != F.col("y.component")) & (apart("x", "y") <= most_bits_apart(percent))
+        found = stored(confirmed(pairs.where(near)), f"links-{attempt}")
         links = found if links is None else links.unionByName(found)
-        components = connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
         labelled = stored(
-            entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), f"labelled-{attempt}"
+            entries.join(label(links), "id", "left").withColumn("component", F.coalesce("component", "id")), f"labelled-{attempt}"
         )
+    components = label(links.unionByName(stored(links_between_groups(labelled, sets, percent), "links-between-groups")))
 
     named = classes.join(components.withColumnRenamed("id", "rep"), "rep", "left").select(
         *same_set, F.coalesce("component", "rep").alias("component_id")
