@@ -121,13 +121,19 @@ def league_of_team_season(records: DataFrame, histories: DataFrame) -> DataFrame
 
 
 def standings(games: DataFrame, histories: DataFrame) -> DataFrame:
-    """Teams ranked within league and season by regular-season win percentage (ties share)."""
+    """Teams ranked within league and season by regular-season win percentage (ties share).
+
+    Ranks come from the number of teams per percentage, so no task sorts a league's teams.
+    """
     rec = season_records(games)
     lg = league_of_team_season(rec, histories)
     j = rec.join(lg, ["teamId", "season"])
-    w = Window.partitionBy("league", "season").orderBy(F.col("win_pct").desc())
-    return j.select(
-        "league", "season", "teamId", "wins", "losses", "win_pct", F.rank().over(w).cast("int").alias("standing")
+    better = Window.partitionBy("league", "season").orderBy(F.col("win_pct").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = j.groupBy("league", "season", "win_pct").count().select(
+        "league", "season", "win_pct", (F.coalesce(F.sum("count").over(better), F.lit(0)) + 1).cast("int").alias("standing")
+    )
+    return j.join(places, ["league", "season", "win_pct"]).select(
+        "league", "season", "teamId", "wins", "losses", "win_pct", "standing"
     )
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline import cli
 from courtline.operators.merge import conflict_keys
 from courtline.operators.replay import replay_upserts
 from courtline.plans import loads
@@ -172,6 +173,31 @@ def daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.counts
 
 
+def load_commands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day with the most box-score lines loaded into an empty warehouse, one command per table."""
+    tables = _tables(spark, data_dir)
+    day = tables["player_statistics"].groupBy(DROP_DATE).count().orderBy(F.desc("count"), F.desc(DROP_DATE)).first()[0]
+    wh, landing = _warehouse(spark, "commands")
+    loads.land_day(spark, tables, landing, day.isoformat())
+    for setting, value in ((cli.LANDING, landing), (cli.WAREHOUSE, wh.root), (cli.RAW_SCHEMA, wh.raw)):
+        spark.conf.set(setting, value)
+
+    def between(source_schema: str, source: str, target_schema: str, target: str) -> list[str]:
+        return ["--source_schema", source_schema, "--source_table", source, "--target_schema", target_schema, "--target_table", target]
+
+    commands = [("raw", wh.raw, name, ["--table", name]) for name in CSV_NAMES.values()]
+    for s in STAR_TABLES:
+        commands.append(("staging", wh.staging, s.staging_table, [
+            *between(wh.raw, s.csv_name, wh.staging, s.staging_table), "--query", s.transform.__name__]))
+    for s in STAR_TABLES:
+        commands.append(("prod", wh.prod, s.prod_table, [*between(wh.staging, s.staging_table, wh.prod, s.prod_table), "--pk", s.key]))
+    rows = []
+    for layer, schema, table, arguments in commands:
+        code = cli.run_command(spark, [layer, "--dwh_date", day.isoformat(), *arguments])
+        rows.append((layer, table, day, code, table_scan(spark, schema, table).count()))
+    return spark.createDataFrame(rows, "layer string, table_name string, dwh_date date, exit_code int, rows bigint")
+
+
 def backfill_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prod rows per table and load date after replaying every drop date in order."""
     tables = _tables(spark, data_dir)

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = ["player_statistics", "team_statistics", "games", "players", "team_histories"]
+SOURCE_TABLES = ["player_statistics", "team_statistics", "games", "players", "team_histories", "arenas"]
 
 
 def data_root() -> str:
