@@ -15,6 +15,8 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import pyarrow as pa
 import regex
@@ -28,6 +30,8 @@ from courtline.session import share_package_with_workers
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 REMEMBERED = 300_000
+#: The rank of symbols that never merge.
+NEVER = 1 << 30
 #: Characters that end a word; Python also counts U+001C to U+001F, which are symbols here.
 SPACES = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATOR_CONTROLS = regex.compile(r"[\x1c-\x1f]")
@@ -70,21 +74,17 @@ class WordBpe:
         self.tokens = {i: t for t, i in (self.vocabulary | self.specials).items()}
 
     def merged(self, parts: list[str]) -> list[str]:
-        """Apply all merges to a few symbols, lowest rank first and leftmost among equals."""
-        ranks = self.ranks
-        while len(parts) > 1:
-            rank, best = min((ranks.get(pair, 1 << 30), pair) for pair in zip(parts, parts[1:], strict=False))
-            if rank == 1 << 30:
-                break
-            out, i, last = [], 0, len(parts) - 1
-            while i <= last:
-                if i < last and parts[i] == best[0] and parts[i + 1] == best[1]:
-                    out.append(best[0] + best[1])
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
+        """Merge a few symbols in place, lowest rank first and leftmost among equals."""
+        rank_of = self.ranks.get
+        ranks = list(map(rank_of, zip(parts, parts[1:], strict=False), repeat(NEVER)))
+        while ranks and (rank := min(ranks)) < NEVER:
+            i = ranks.index(rank)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of((parts[i], parts[i + 1]), NEVER)
+            if i:
+                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), NEVER)
         return parts
 
     def word_ids(self, word: str) -> Iterator[int]:
@@ -93,7 +93,7 @@ class WordBpe:
         while at < len(data):
             taken = data[at : at + self.buffer - len(held)]
             at += len(taken)
-            held += [self.symbol[b] for b in taken]
+            held += map(self.symbol.__getitem__, taken)
             if at == len(data):
                 held[-1] += WORD_END
                 yield from (self.vocabulary[t] for t in self.merged(held))
@@ -106,18 +106,21 @@ class WordBpe:
                 yield self.vocabulary[token]
             held = held[final:]
 
-    def chunks(self, text: str) -> Iterator[tuple[str, bool]]:
-        """The text's runs without white space, normalised; True marks a special token."""
+    def chunks(self, text: str) -> list[str]:
+        """The text's runs without white space, normalised; a special token follows a space."""
+        found: list[str] = []
         for i, part in enumerate(self.marker.split(text)):
             if i % 2:
-                yield part, True
+                found.append(" " + part)
                 continue
             part = part if part.isascii() else unicodedata.normalize("NFC", part)
             lowered = part.replace("Σ", "σ").lower()
-            runs = SPACES.split(lowered) if SEPARATOR_CONTROLS.search(lowered) else lowered.split()
-            yield from ((run, False) for run in runs if run)
+            found += filter(None, SPACES.split(lowered)) if SEPARATOR_CONTROLS.search(lowered) else lowered.split()
+        return found
 
     def chunk_ids(self, chunk: str) -> list[int]:
+        if chunk[0] == " ":
+            return [self.specials[chunk[1:]]]
         found: list[int] = []
         for word in self.word.findall(chunk):
             ids = self.known.get(word)
@@ -132,8 +135,8 @@ class WordBpe:
 
     def encode(self, text: str) -> Iterator[int]:
         """The ids of a text, one after another."""
-        for chunk, special in self.chunks(text):
-            yield from [self.specials[chunk]] if special else self.chunk_ids(chunk)
+        for chunk in self.chunks(text):
+            yield from self.chunk_ids(chunk)
 
 
 class TokenDecoder:
@@ -171,35 +174,50 @@ class TokenDecoder:
         return self._decoder.decode(b"", True)
 
 
+class TextDigests:
+    """Encodes and decodes texts; frequent runs of characters are handled once and remembered."""
+
+    def __init__(self, folder: str):
+        self._coder = WordBpe(folder)
+        self._decoder = TokenDecoder.spelling(self._coder)
+        self._known: dict[str, tuple[int, bytes, bytes]] = {}
+
+    def _chunk(self, chunk: str) -> tuple[int, bytes, bytes]:
+        """A run's number of ids, its ids in decimal and its decoded tokens."""
+        ids = self._coder.chunk_ids(chunk)
+        found = len(ids), " ".join(map(str, ids)).encode(), (self._decoder.feed(ids) + self._decoder.finish()).encode()
+        if len(self._known) >= REMEMBERED:
+            self._known.clear()
+        if len(chunk) <= 64:
+            self._known[chunk] = found
+        return found
+
+    def of(self, text: str) -> tuple[int, str, str]:
+        """The number of ids, and the digests of the ids and of the decoded text."""
+        known = self._known.get
+        found = [known(c) or self._chunk(c) for c in self._coder.chunks(text)]
+        ids, decoded = (hashlib.sha256(b" ".join([f[i] for f in found])).hexdigest() for i in (1, 2))
+        return sum([f[0] for f in found]), ids, decoded
+
+
+@lru_cache(maxsize=1)
+def text_digests(folder: str) -> TextDigests:
+    """One coder per Python worker, so that later tasks find the vocabulary loaded and words known."""
+    return TextDigests(folder)
+
+
 def encoded_documents(df: DataFrame, key: str = "doc_id", text: str = "text", vocabulary_dir: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every whole text (null: empty).
 
     The digests cover the decimal ids and the decoded tokens, each joined by one space.
-    Frequent runs of characters are encoded and decoded once per task and remembered.
     """
     share_package_with_workers(df.sparkSession)
     folder = tokenizer_dir(vocabulary_dir)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordBpe(folder)
-        decoder = TokenDecoder.spelling(coder)
-        known: dict[tuple[str, bool], tuple[int, bytes, bytes]] = {}
-
-        def of(chunk: tuple[str, bool]) -> tuple[int, bytes, bytes]:
-            ids = [coder.specials[chunk[0]]] if chunk[1] else coder.chunk_ids(chunk[0])
-            found = len(ids), " ".join(map(str, ids)).encode(), (decoder.feed(ids) + decoder.finish()).encode()
-            if len(known) >= REMEMBERED:
-                known.clear()
-            if len(chunk[0]) <= 64:
-                known[chunk] = found
-            return found
-
+        digests = text_digests(folder)
         for batch in text_slices(batches, "text"):
-            out = []
-            for value in batch.column("text"):
-                found = [known.get(c) or of(c) for c in coder.chunks(value.as_py() or "")]
-                digests = [hashlib.sha256(b" ".join([f[i] for f in found])).hexdigest() for i in (1, 2)]
-                out.append((sum(f[0] for f in found), *digests))
+            out = [digests.of(value.as_py() or "") for value in batch.column("text")]
             counts, ids, decoded = zip(*out, strict=True) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
