@@ -3,7 +3,8 @@
 Merges are applied in order of rank, so what follows a token can only change it through a
 chain of merges of falling rank.  The longest such chain, computed once from the merge list,
 bounds how many symbols must be seen before a token is final.  A word of any length is
-therefore encoded with a buffer of constant size.  Decoding feeds the bytes of each token
+therefore encoded with a buffer of constant size.  Words that fit the buffer whole need no
+lookahead, so the new ones of a batch are merged side by side.  Decoding feeds the bytes of each token
 to an incremental UTF-8 decoder, which holds back a character until it is complete.
 """
 
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ from courtline.session import share_package_with_workers
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 REMEMBERED = 300_000
+#: Words of at most this many characters fit the buffer whole; they are encoded together and remembered.
+SHORT = 64
 #: The rank of symbols that never merge.
 NEVER = 1 << 30
 #: Characters that end a word; Python also counts U+001C to U+001F, which are symbols here.
@@ -66,6 +70,12 @@ class WordBpe:
         self.buffer = 2 * (self.lookahead + max(length.values(), default=1))
         self.symbol = {byte: character for character, byte in byte_symbols().items()}
         self.known: dict[str, list[int]] = {}
+        ids = self.vocabulary
+        self.plain, self.closing = (np.array([ids[self.symbol[b] + end] for b in range(256)]) for end in ("", WORD_END))
+        keys = np.array([ids[a] * len(ids) + ids[b] for a, b in merges])
+        self.pair_rank = np.argsort(keys)
+        self.pair_key = keys[self.pair_rank]
+        self.pair_token = np.array([ids[a + b] for a, b in merges])
         self.specials = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.marker = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
         self.word = regex.compile(next(
@@ -106,6 +116,41 @@ class WordBpe:
                 yield self.vocabulary[token]
             held = held[final:]
 
+    def learn(self, chunks: Iterable[str]) -> None:
+        """Encode the short words of many runs side by side, one merge per word and step."""
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        found = {w for c in chunks if c[0] != " " for w in self.word.findall(c) if len(w) <= SHORT}
+        words = [w for w in found if w not in self.known]
+        if not words:
+            return
+        data = [w.encode() for w in words]
+        lengths = np.array([len(d) for d in data])
+        flat = np.frombuffer(b"".join(data), np.uint8)
+        tokens, ends = self.plain[flat], np.cumsum(lengths) - 1
+        tokens[ends] = self.closing[flat[ends]]
+        owner = np.repeat(np.arange(len(words)), lengths)
+        done = []
+        while len(tokens):
+            key = tokens[:-1] * len(self.vocabulary) + tokens[1:]
+            place = np.minimum(np.searchsorted(self.pair_key, key), len(self.pair_key) - 1)
+            merges = (self.pair_key[place] == key) & (owner[:-1] == owner[1:])
+            rank = np.append(np.where(merges, self.pair_rank[place], NEVER), NEVER)
+            start = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, start), np.diff(np.append(start, len(owner))))
+            at = np.flatnonzero((rank == best) & (rank < NEVER))
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            tokens[at] = self.pair_token[rank[at]]
+            final = best == NEVER
+            done.append((owner[final], tokens[final]))
+            left = ~final
+            left[at + 1] = False
+            tokens, owner = tokens[left], owner[left]
+        owner, tokens = (np.concatenate(part) for part in zip(*done, strict=True))
+        ids = tokens[np.argsort(owner, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(owner)).tolist()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
+
     def chunks(self, text: str) -> list[str]:
         """The text's runs without white space, normalised; a special token follows a space."""
         found: list[str] = []
@@ -128,7 +173,7 @@ class WordBpe:
                 ids = list(self.word_ids(word))
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
-                if len(word) <= 64:
+                if len(word) <= SHORT:
                     self.known[word] = ids
             found += ids
         return found
@@ -188,16 +233,18 @@ class TextDigests:
         found = len(ids), " ".join(map(str, ids)).encode(), (self._decoder.feed(ids) + self._decoder.finish()).encode()
         if len(self._known) >= REMEMBERED:
             self._known.clear()
-        if len(chunk) <= 64:
+        if len(chunk) <= SHORT:
             self._known[chunk] = found
         return found
 
-    def of(self, text: str) -> tuple[int, str, str]:
-        """The number of ids, and the digests of the ids and of the decoded text."""
-        known = self._known.get
-        found = [known(c) or self._chunk(c) for c in self._coder.chunks(text)]
-        ids, decoded = (hashlib.sha256(b" ".join([f[i] for f in found])).hexdigest() for i in (1, 2))
-        return sum([f[0] for f in found]), ids, decoded
+    def of(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
+        """For each text the number of ids, and the digests of the ids and of the decoded text."""
+        split = [self._coder.chunks(text) for text in texts]
+        self._coder.learn({c for chunks in split for c in chunks}.difference(self._known))
+        for chunks in split:
+            found = [self._known.get(c) or self._chunk(c) for c in chunks]
+            ids, decoded = (hashlib.sha256(b" ".join([f[i] for f in found])).hexdigest() for i in (1, 2))
+            yield sum([f[0] for f in found]), ids, decoded
 
 
 @lru_cache(maxsize=1)
@@ -217,7 +264,7 @@ def encoded_documents(df: DataFrame, key: str = "doc_id", text: str = "text", vo
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = text_digests(folder)
         for batch in text_slices(batches, "text"):
-            out = [digests.of(value.as_py() or "") for value in batch.column("text")]
+            out = list(digests.of(value.as_py() or "" for value in batch.column("text")))
             counts, ids, decoded = zip(*out, strict=True) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],

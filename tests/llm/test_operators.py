@@ -251,3 +251,13 @@ def test_empty_tables(spark, scratch_dir):
         token_files.write_token_files(none, f"{scratch_dir}/none", "doc_id", "text", tokenizer_dir()),
     ):
         assert result.count() == 0
+
+
+def test_words_learned_together_get_the_ids_of_words_streamed_alone():
+    coder = bpe_stream.WordBpe(tokenizer_dir())
+    words = ["a", "banana", "mississippi", "é", "漢字", "a" * 60, "abab" * 15]
+    coder.learn(words)
+    pieces = {w for chunk in words for w in coder.word.findall(chunk)}
+    assert pieces == set(coder.known)
+    assert all(coder.known[w] == list(coder.word_ids(w)) for w in pieces)
+    coder.learn([])
