@@ -131,14 +131,15 @@ class CrossParser:
 def sample_languages(
     labelled: DataFrame, text: str, lang: str, texts: int = 60, chars: int = 1000
 ) -> dict[str, str]:
-    """Up to `texts` excerpts of `chars` characters for every language, picked by text hash.
+    """Up to `texts` different excerpts of `chars` characters for every language, picked by text hash.
 
-    The ranking keeps only the first rows of each language before the shuffle.  At most
-    texts x chars characters per language reach the driver.
+    Copies of an excerpt have the same hash and would take places side by side, so each excerpt
+    counts once.  The ranking keeps only the first rows of each language before the shuffle.  At
+    most texts x chars characters per language reach the driver.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.lower(F.substring(text, 1, chars)).alias("excerpt")
-    ).withColumn("pick", F.xxhash64("excerpt"))
+    ).dropDuplicates(["lang", "excerpt"]).withColumn("pick", F.xxhash64("excerpt"))
     order = Window.partitionBy("lang").orderBy("pick", "excerpt")
     picked = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     samples: dict[str, list[str]] = {}

@@ -234,6 +234,13 @@ def test_language_of_odd_texts(spark, texts):
     assert {r.lang_pred for r in language_id.identify_language(frame(spark, texts), {}).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    copies = [(f"copied {group}", "one") for group in range(3) for _ in range(50)]
+    docs = spark.createDataFrame([*copies, *((f"single {w}", "one") for w in "abcdefg")], "text string, lang string")
+    learned = language_id.sample_languages(docs, "text", "lang", texts=10)["one"].split("\n")
+    assert len(learned) == len(set(learned)) == 10
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.document_quality_job(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality").where("quality is not null")
