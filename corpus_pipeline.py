@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.language_id import UNDETERMINED, identify_language, sample_languages
+from courtline.llm.language_id import identify_language, sample_languages
 from courtline.llm.minhash_dedup import near_duplicates
 from courtline.llm.packing import pack_documents
 from courtline.llm.quality import learn_document_quality, score_quality
@@ -24,13 +24,16 @@ REPEATED_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language; name the language where none was given."""
+    """Drop documents that read like none of the table's languages, and correct the language of the others.
+
+    A given language stays unless the text does not read like it; then, and where none was
+    given, the one that explains the text best is named.
+    """
     rows = docs.select(F.struct("*").alias("document"), "text")
     found = identify_language(rows, sample_languages(docs, "text", "lang"), keep=("document",))
-    kept = found.where(F.col("lang_pred") != UNDETERMINED)
-    return kept.select(*[
-        F.coalesce("document.lang", "lang_pred").alias("lang") if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns
-    ])
+    kept = found.where(F.array_contains("reads_like", F.col("lang_pred")))
+    lang = F.when(F.array_contains("reads_like", F.col("document.lang")), F.col("document.lang")).otherwise(F.col("lang_pred"))
+    return kept.select(*[lang.alias("lang") if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -17,3 +19,20 @@ def test_stages_keep_columns_and_only_drop_documents(spark, odd, scratch_dir):
         assert len(after) == len(set(after)) and 0.6 * len(before) < len(after) and set(after) <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(after)
+
+
+def test_documents_keep_a_language_only_if_they_read_like_it(spark, odd):
+    # All texts are made up: two invented languages, one that is never labelled, and letter junk.
+    rng = random.Random(5)
+    letters = {"one": "abcdefgh", "two": "ijklmnop", "other": "qrstuvwx"}
+    known = {name: ["".join(rng.choices(of, k=rng.randint(2, 7))) for _ in range(80)] for name, of in letters.items()}
+
+    def text(name):
+        return " ".join(rng.choices(known[name], k=150))
+
+    clean = [(i, text(name), name) for i, name in enumerate(["one", "two"] * 30)]
+    junk = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=900))
+    rows = [*clean, (100, text("one"), "two"), (101, text("two"), None), (102, text("other"), None), (103, junk, "one"), (104, "12 34", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, odd).collect()}
+    assert got == {i: name for i, _, name in clean} | {100: "one", 101: "two"}
