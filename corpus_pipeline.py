@@ -15,7 +15,7 @@ from courtline.llm.minhash_dedup import near_duplicates
 from courtline.llm.packing import pack_documents
 from courtline.llm.quality import learn_document_quality, score_quality
 from courtline.llm.suffix_dedup import remove_repeats
-from courtline.session import run_dir
+from courtline.session import run_dir, with_row_keys
 
 #: Documents scored lower than this as to quality are dropped.
 LEAST_QUALITY = 0.3
@@ -44,18 +44,27 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, and one of repeated rows."""
-    kept = near_duplicates(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the lowest id of every group of near duplicates, and one of each id.
+
+    Documents without an id come last in a group and count one by one.
+    """
+    rows = with_row_keys(docs, "_row")
+    groups = near_duplicates(rows, key="_row").select(F.col("id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.*")
+    unnamed = F.when(F.col("unnamed"), F.col("_row"))
+    kept = first.groupBy("doc_id", unnamed.alias("unnamed_row")).agg(F.min("_row").alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once; documents left blank are dropped."""
-    cleaned = remove_repeats(docs, length=REPEATED_BYTES)
+    rows = with_row_keys(docs, "_row")
+    cleaned = remove_repeats(rows, key="_row", length=REPEATED_BYTES)
     # A cut through a character leaves a broken one, which is left out.
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    cleaned = cleaned.where("n_removed > 0").select(F.col("id").alias("doc_id"), text.alias("_left"))
-    joined = docs.join(cleaned, "doc_id", "left")
+    cleaned = cleaned.where("n_removed > 0").select(F.col("id").alias("_row"), text.alias("_left"))
+    joined = rows.join(cleaned, "_row", "left")
     text = F.coalesce("_left", "text")
     changed = {"text": text, "n_chars": F.when(F.col("_left").isNotNull(), F.char_length("_left").cast("long")).otherwise(F.col("n_chars"))}
     return joined.where(F.trim(text) != "").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.arrays import mix, text_slices, utf8_buffer
 from courtline.llm.suffix_array import common_prefixes, suffix_array
-from courtline.session import run_dir, share_package_with_workers
+from courtline.session import run_dir, share_package_with_workers, with_row_keys
 
 SLICE_BYTES = 2 << 20
 #: Bytes sorted at a time; an anchor's stretches stay together.
@@ -121,11 +121,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     Every byte covered by a string of `length` bytes that also starts anywhere else, in the
     same text or another, is removed; overlapping occurrences count, and all occurrences go.
     `kept` holds the other bytes; a cut may fall inside a character.  Null texts are empty.
+    Rows count one by one, whether their keys are null, repeated or neither.
     """
     spark = df.sparkSession
     share_package_with_workers(spark)
     folder = run_dir(spark, "repeats")
-    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    # Within this function `id` is the row's own key; the given one is only carried along.
+    texts = with_row_keys(df.select(F.col(key).cast("long").alias("given"), F.col(text).alias("text")), "id")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
@@ -225,7 +227,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             left = np.append(0, np.cumsum(np.diff(offsets) - removed))
             kept = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(left.astype("<i8")), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans_found), kept.cast(pa.binary())],
+                [batch.column("given"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans_found), kept.cast(pa.binary())],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +34,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/courtline-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """The rows with a key of their own in the column `name`, for joins that ids may not be fit for.
+
+    The table is written to the shared folder, so every read gives a row the same key.
+    """
+    path = run_dir(df.sparkSession, "rows")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder and drop its lineage.
 

@@ -85,6 +85,12 @@ def test_repeats_match_brute_force(spark, texts, monkeypatch, most_stretches):
     assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_repeats_are_found_in_rows_without_a_key(spark):
+    passage = " ".join(words(2, 120))
+    got = suffix_dedup.remove_repeats(frame(spark, [(None, f"one {passage}"), (None, f"two {passage}"), (3, f"six {passage}")]), length=100)
+    assert sorted((r.id or 0, bytes(r.kept)) for r in got.collect()) == [(0, b"one"), (0, b"two"), (3, b"six")]
+
+
 def test_near_duplicates_match_brute_force(spark, texts):
     def shingles(text, width=3):
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())

@@ -36,3 +36,28 @@ def test_documents_keep_a_language_only_if_they_read_like_it(spark, odd):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, odd).collect()}
     assert got == {i: name for i, _, name in clean} | {100: "one", 101: "two"}
+
+
+def test_near_duplicates_without_an_id_are_kept_once(spark, odd):
+    # All texts are made up of random words.
+    rng = random.Random(6)
+
+    def text(count):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(count))
+
+    passage, alone, twice, named = text(60), text(80), text(80), text(80)
+    starts = [text(40) for _ in range(3)]
+    rows = [(None, alone), (None, twice), (None, twice), (None, named), (7, named), (7, named), *((i, f"{s} {passage}") for i, s in zip((None, None, 9), starts))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, odd)
+    want = [(None, alone), (None, twice), (7, named), *rows[-3:]]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in want)
+
+
+def test_repeated_passages_are_cut_without_an_id(spark, odd):
+    # The texts are made up; the words before the passage end differently, so that only the passage repeats.
+    passage = " ".join("".join(random.Random(i).choices("abcdefgh", k=6)) for i in range(60))
+    starts = [(None, "first"), (None, "second"), (9, "all")]
+    docs = spark.createDataFrame([(i, f"{s} {passage}", 500) for i, s in starts], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, odd).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_chars) for r in cut) == [(0, "first", 5), (0, "second", 6), (9, "all", 3)]
