@@ -110,11 +110,14 @@ class QualityModel:
         return np.full(len(x), self.prior) if self.weights is None else sigmoid(self._scaled(x) @ self.weights)
 
 
-def collect_features(df: DataFrame, text: str, at_most: int) -> np.ndarray:
-    """Features of about `at_most` texts, picked by their hash; fewer if there are fewer."""
+def collect_features(df: DataFrame, text: str, at_most: int, key: str = "doc_id") -> np.ndarray:
+    """Features of about `at_most` texts; fewer if there are fewer.
+
+    Rows are picked by a hash of key and text, so copies of a text are picked one by one.
+    """
     share = min(1.0, at_most / max(1, df.count()))
-    picked = df.select(F.coalesce(F.col(text), F.lit("")).alias("text")).where(
-        F.pmod(F.xxhash64("text", F.lit(8)), F.lit(1_000_000)) < round(share * 1_000_000)
+    picked = df.where(F.pmod(F.xxhash64(key, text, F.lit(8)), F.lit(1_000_000)) < round(share * 1_000_000)).select(
+        F.coalesce(F.col(text), F.lit("")).alias("text")
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

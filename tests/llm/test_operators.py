@@ -255,6 +255,11 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.9
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark):
+    copies = frame(spark, [(i, "the same text") for i in range(2000)])
+    assert 120 < len(quality.collect_features(copies, "text", 200)) < 280
+
+
 def test_empty_tables(spark, scratch_dir):
     none = frame(spark, [(1, "a")]).where("doc_id < 0")
     model = quality.learn_quality(none, none)
