@@ -4,17 +4,17 @@ Words that differ by one letter are found with pivotal grams.  Letter pairs are
 to common; a word's prefix is its three rarest ones, and its pivots are two of these that do not
 overlap.  One edit spoils one pivot at most, so the other stands in the near word as well, at
 the same place or one beside it, and within that word's prefix if its prefix reaches as far.
-Pivots are therefore joined with prefixes on the pair, its place and the word's length, and what
-meets is verified.
+Pivots are therefore joined with prefixes on the pair, its place and the word's length.  As the edit lies to
+one side of the pivot, the words agree on its other side; what passes that test is verified.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +78,11 @@ def prefix_and_pivots(word: str, ranks: dict[str, int]) -> tuple[list[tuple[int,
     return prefix, best[1]
 
 
+def sides(word: str, place: int) -> tuple[int, int]:
+    """Checksums of what stands before and after the letter pair at the place."""
+    return zlib.crc32(word[:place].encode()), zlib.crc32(word[place + 2 :].encode())
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs (a, b) of different words, of four letters or more, that differ by one letter put in, left out or replaced."""
     spark = words.sparkSession
@@ -92,24 +97,35 @@ def near_words(words: DataFrame) -> DataFrame:
             for word in batch.column("word").to_pylist():
                 prefix, pivots = prefix_and_pivots(word, ranks)
                 last = max(rank for _, rank in prefix)
-                rows += [(word, last, False, rank, place, len(word)) for place, rank in prefix]
-                rows += [(word, last, True, rank, place + later, len(word) + longer) for place, rank in pivots for longer, later in SHIFTS]
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            types = (pa.string(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "last", "pivot", *key])
+                for place, rank in prefix:
+                    rows.append((word, last, *sides(word, place), False, rank, place, len(word)))
+                for place, rank in pivots:
+                    around = sides(word, place)
+                    rows += [(word, last, *around, True, rank, place + later, len(word) + longer) for longer, later in SHIFTS]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     key = ["gram", "place", "letters"]
-    words.select("word").mapInArrow(index, "word string, last int, pivot boolean, gram int, place int, letters int").write.parquet(f"{folder}/index")
+    types = [("word", pa.string()), ("last", pa.int32()), ("left", pa.int64()), ("right", pa.int64()), ("pivot", pa.bool_()), *((c, pa.int32()) for c in key)]
+    schema = pa.schema(types)
+    words.select("word").mapInArrow(
+        index, "word string, last int, left long, right long, pivot boolean, gram int, place int, letters int"
+    ).write.parquet(f"{folder}/index")
     indexed = spark.read.parquet(f"{folder}/index")
     sizes = indexed.groupBy(*key).agg(F.count_if("pivot").alias("pivots"), F.count_if(~F.col("pivot")).alias("others")).where("pivots > 0 AND others > 0")
     indexed = indexed.join(sizes.select(*key, F.ceil(F.col("pivots") / BLOCK_PIVOTS).cast("int").alias("blocks")), key)
     # A stated number of partitions keeps small rows with much work from being gathered into few tasks.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pivots = indexed.where("pivot").select(*key, F.pmod(F.xxhash64("word"), "blocks").cast("int").alias("block"), F.col("word").alias("a"), F.col("last").alias("last_a"))
-    others = indexed.where("NOT pivot").select(*key, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("word").alias("b"), F.col("last").alias("last_b"))
+    block = F.pmod(F.xxhash64("word"), "blocks").cast("int")
+    all_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pivots, others = (
+        rows.select(*key, number.alias("block"), F.col("word").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("last", "left", "right")))
+        for rows, number, name in ((indexed.where("pivot"), block, "a"), (indexed.where("NOT pivot"), all_blocks, "b"))
+    )
     key = [*key, "block"]
     met = pivots.repartition(partitions, *key).hint("merge").join(others.repartition(partitions, *key), key)
-    found = met.where((F.col("last_a") <= F.col("last_b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
+    one_side = (F.col("left_a") == F.col("left_b")) | (F.col("right_a") == F.col("right_b"))
+    found = met.where((F.col("last_a") <= F.col("last_b")) & one_side & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
     return found.union(found.select("b", "a")).distinct()
 
 
