@@ -6,7 +6,8 @@ gives every further signature coordinate, so two permutations do the work of
 hundreds.  Documents that agree on all rows of a band share a bucket and are candidates.
 
 Equal sets are merged first.  Within a bucket every set is compared with one hub, not with all
-others, and then with a second one.  In buckets that still hold several groups, the sets outside the
+others, and then with a second one.  All buckets choose their hubs in the same order, so that sets
+that share many buckets mostly meet the same hub.  In buckets that still hold several groups, the sets outside the
 largest group are compared with all others, block by block: a block counts the shared shingles of
 its sets as one matrix product and returns only links.  Every link is confirmed on the whole
 shingle sets.
@@ -233,7 +234,7 @@ def near_duplicates(
     for attempt in range(HUB_ROUNDS):
         member = F.struct("id", "bits", "more_bits", "component")
         hubs = labelled.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("id", "bucket", F.lit(attempt)).alias("turn"), "id", "bits", "more_bits", "component")).alias("y"),
+            F.min(F.struct(F.xxhash64("id", F.lit(attempt)).alias("turn"), "id", "bits", "more_bits", "component")).alias("y"),
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high")
         pairs = labelled.select("bucket", member.alias("x")).join(hubs.select("bucket", "y"), "bucket")

@@ -111,7 +111,13 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, key: str, vector: str, k:
     vector_blocks(queries, key, vector, False).write.parquet(f"{folder}/queries")
     index = spark.read.parquet(f"{folder}/index")
     asked = spark.read.parquet(f"{folder}/queries").select("dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    meetings = index.repartition(spark.sparkContext.defaultParallelism * 2).crossJoin(asked.withColumnRenamed("dimensions", "asked")).where("dimensions = asked")
+    # The index is dealt into numbered parts that each meet all queries; a stated number of partitions keeps
+    # few rows with much work from being gathered into one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cell = ["dimensions", "part"]
+    index = index.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).repartition(2 * parts, *cell)
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).repartition(2 * parts, *cell)
+    meetings = index.join(asked, cell)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,9 +21,10 @@ from courtline.llm.arrays import mix, text_slices, utf8_buffer
 from courtline.llm.suffix_array import common_prefixes, suffix_array
 from courtline.session import run_dir, share_package_with_workers, with_row_keys
 
-SLICE_BYTES = 2 << 20
+#: Bytes of text looked at together; the work arrays take about 112 times as much.
+SLICE_BYTES = 1 << 19
 #: Bytes sorted at a time; an anchor's stretches stay together.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: An anchor with more different stretches than this has its windows counted one by one
 #: across the cluster, so that no task has to hold them all.
 MOST_STRETCHES = 4096
@@ -93,6 +94,16 @@ def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tu
     return text[heads], start[heads] - origin, windows[heads], last, copies, *(h[heads].view(np.int64) for h in (key, hashed, check))
 
 
+def spans(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts as they are, or a single long text cut up so that every window lies whole in one span: (begin, data, offsets)."""
+    if len(offsets) > 2 or len(data) <= SLICE_BYTES:
+        yield 0, data, offsets
+        return
+    for begin in range(0, len(data) - length + 1, SLICE_BYTES):
+        part = data[begin : begin + SLICE_BYTES + length - 1]
+        yield begin, part, np.array([0, len(part)])
+
+
 def repeated_windows(stretches: list[bytes], windows: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
     """For each stretch, which of its windows occur more than once among all the stretches."""
     text = np.frombuffer(b"".join(stretches), np.uint8)
@@ -135,8 +146,10 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            owner, *columns = anchored_stretches(*utf8_buffer(batch.column("text")), length)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), *map(pa.array, columns)], ["id", *names])
+            for begin, data, offsets in spans(*utf8_buffer(batch.column("text")), length):
+                owner, start, windows, last, *columns = anchored_stretches(data, offsets, length)
+                columns = [start + begin, windows, last + begin, *columns]
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), *map(pa.array, columns)], ["id", *names])
 
     names = ["start", "windows", "last", "copies", "anchor", "hash", "check"]
     stretches = stored(texts.mapInArrow(find, "id long, " + ", ".join(f"{n} long" for n in names)), "stretches")
@@ -201,14 +214,14 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
 
     columns = ["id", "start", "windows", "anchor", "copies", "piece"]
     few = pieces.where(F.col("variants") <= MOST_STRETCHES).select(*columns).repartition("anchor").sortWithinPartitions("anchor")
-    spans = few.mapInArrow(compare, "id long, first long, last long")
+    removed = few.mapInArrow(compare, "id long, first long, last long")
     many = pieces.where(F.col("variants") > MOST_STRETCHES).select(*columns)
     single = many.mapInArrow(separate, "id long, first long, copies long, hash long, check long")
     often = single.groupBy("hash", "check").agg(F.sum("copies").alias("n")).where("n > 1").select("hash", "check")
-    spans = spans.unionByName(single.join(often, ["hash", "check"], "left_semi").select("id", "first", F.col("first").alias("last")))
+    removed = removed.unionByName(single.join(often, ["hash", "check"], "left_semi").select("id", "first", F.col("first").alias("last")))
     whole = stretches.join(classes.where("copies > 1").select(*content), content, "left_semi")
-    spans = spans.unionByName(whole.select("id", F.col("start").alias("first"), (F.col("last") + F.col("windows") - 1).alias("last")))
-    spans = stored(spans, "spans").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    removed = removed.unionByName(whole.select("id", F.col("start").alias("first"), (F.col("last") + F.col("windows") - 1).alias("last")))
+    removed = stored(removed, "spans").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
@@ -231,7 +244,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 ["id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return texts.join(spans, "id", "left").mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(removed, "id", "left").mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

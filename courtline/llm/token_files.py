@@ -81,7 +81,9 @@ def scan_token_files(files: DataFrame, end_id: int, width: int = 2, block_tokens
                     ["file", "block", "place", "stop", "start"],
                 )
 
-    ends = cut_lineage(blocks.repartition("file", "block").mapInArrow(find_ends, "file string, block long, place long, stop long, start long"))
+    # A stated number of partitions keeps these small rows from being gathered into one task.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = cut_lineage(blocks.repartition(partitions, "file", "block").mapInArrow(find_ends, "file string, block long, place long, stop long, start long"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summary = ends.groupBy("file", "block").agg(F.count("*").alias("closed"), F.max("stop").alias("last"))
     carried = summary.select(

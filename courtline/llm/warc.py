@@ -163,7 +163,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     schema = pa.schema([(n, pa.string()) for n in ("record_id", "record_type", "url", "refers_to", "payload_digest")] + [("payload_bytes", pa.int64())])
-    return splits.repartition("file", "start").mapInArrow(
+    # A stated number of partitions keeps these small rows from being gathered into one task.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return splits.repartition(partitions, "file", "start").mapInArrow(
         read, "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long"
     )
 

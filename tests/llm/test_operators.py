@@ -85,6 +85,16 @@ def test_repeats_match_brute_force(spark, texts, monkeypatch, most_stretches):
     assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_spans_of_a_long_text_hold_every_window_once(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SLICE_BYTES", 64)
+    data = np.arange(1000) % 251
+    for size in (0, 30, 64, 65, 150, 1000):
+        parts = list(suffix_dedup.spans(data[:size], np.array([0, size]), 40))
+        windows = [begin + i for begin, part, _ in parts for i in range(len(part) - 39)]
+        assert windows == list(range(size - 39))
+        assert all((data[begin : begin + len(part)] == part).all() and len(part) <= 64 + 39 for begin, part, _ in parts)
+
+
 def test_repeats_are_found_in_rows_without_a_key(spark):
     passage = " ".join(words(2, 120))
     got = suffix_dedup.remove_repeats(frame(spark, [(None, f"one {passage}"), (None, f"two {passage}"), (3, f"six {passage}")]), length=100)
