@@ -15,11 +15,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.util import inheritable_thread_target
 
 from courtline.operators.merge import UpsertConflict, conflict_keys, merge_upsert
 from courtline.operators.replay import ReplayResult, replay_latest, replay_upserts
@@ -343,7 +345,7 @@ def load_raw_days(spark: SparkSession, wh: Warehouse, landing_root: str, source:
     landed = csv_scan(spark, f"{landing_root.rstrip('/')}/*/{name}.csv", schema)
     day = F.to_date(F.regexp_extract("_metadata.file_path", r"/([0-9]{8})/[^/]+\.csv(/|$)", 1), "yyyyMMdd")
     days = landed.withColumn(LOAD_DATE, day).where(F.col(LOAD_DATE).between(F.lit(dates[0]), F.lit(dates[-1])))
-    replace_table(days, wh.raw, name, wh.path(wh.raw, name), cluster=True)
+    replace_table(days, wh.raw, name, wh.path(wh.raw, name), cluster=True, date_folders=False)
     return table_scan(spark, wh.raw, name)
 
 
@@ -354,7 +356,7 @@ def backfill(
     """Replay every drop date in [first, last] in ascending order through the daily load.
 
     All dates but the last go through every layer together: each date's snapshot is landed,
-    then loaded raw, staged, and applied to prod in date order in one pass.  The last date
+    then loaded raw, staged, and applied to prod in date order in one pass, all tables side by side.  The last date
     then runs through `daily_load`, which replaces raw and staging and so leaves every
     layer as replaying the dates one by one would.  Failing prod dates do not stop
     the replay; they are reported.
@@ -363,20 +365,27 @@ def backfill(
     if not dates:
         raise ValueError("no drop dates in the range")
     final = dates[-1]
-    failures = {}
-    for source, drops in tables.items():
-        earlier = drops.where(F.col(DROP_DATE).between(F.lit(dates[0]), F.lit(final)) & (F.col(DROP_DATE) < F.lit(final)))
-        if not land_all_days(spark, earlier, landing_root, CSV_NAMES[source]).isEmpty():
-            load_raw_days(spark, wh, landing_root, source, dates[:-1])
-    for spec in STAR_TABLES:
-        if not table_exists(spark, wh.raw, spec.csv_name):
-            continue
-        raw = table_scan(spark, wh.raw, spec.csv_name)
-        replace_table(spec.transform(raw), wh.staging, spec.staging_table, wh.path(wh.staging, spec.staging_table), cluster=True)
+    specs = {spec.csv_name: spec for spec in STAR_TABLES}
+
+    def load_earlier(source: str) -> tuple[TableSpec | None, list]:
+        """One source table's dates but the last through all layers; its failed prod dates."""
+        name = CSV_NAMES[source]
+        spec = specs.get(name)
+        earlier = tables[source].where(F.col(DROP_DATE).between(F.lit(dates[0]), F.lit(final)) & (F.col(DROP_DATE) < F.lit(final)))
+        if land_all_days(spark, earlier, landing_root, name).isEmpty():
+            return spec, []
+        raw = load_raw_days(spark, wh, landing_root, source, dates[:-1])
+        if spec is None:
+            return spec, []
+        path = wh.path(wh.staging, spec.staging_table)
+        replace_table(spec.transform(raw), wh.staging, spec.staging_table, path, cluster=True, date_folders=False)
         staged = table_scan(spark, wh.staging, spec.staging_table)
-        result = replay_prod(spark, wh, staged, spec, checkpoint=checkpoint)
-        if result.failed_dates:
-            failures[spec.prod_table] = result.failed_dates
+        return spec, replay_prod(spark, wh, staged, spec, checkpoint=checkpoint).failed_dates
+
+    # The tables do not depend on each other, and much of the time goes into files rather than tasks.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        loaded = list(pool.map(inheritable_thread_target(spark)(load_earlier), tables))
+    failures = {spec.prod_table: failed for spec, failed in loaded if failed}
     land_day(spark, tables, landing_root, final.isoformat())
     report = daily_load(spark, wh, landing_root, final.isoformat())
     for t in report.failures:

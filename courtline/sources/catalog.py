@@ -131,12 +131,14 @@ def cluster_by_load_date(df: DataFrame) -> DataFrame:
 
 
 def replace_table(
-    df: DataFrame, namespace: str, table: str, path: str, cluster: bool = False
+    df: DataFrame, namespace: str, table: str, path: str, cluster: bool = False, date_folders: bool = True
 ) -> None:
     """Create or wholly replace a table partitioned by `dwh_date`; earlier dates are gone.
 
     `cluster` range-partitions the rows by date first, worth its shuffle when the rows
-    span many load dates.  The plan writing the table must not read it.
+    span many load dates.  Without `date_folders` the date is a plain column, which suits a table of
+    very many small dates that is read as a whole and soon replaced.  The plan writing the
+    table must not read it.
     """
     spark = df.sparkSession
     if cluster:
@@ -146,13 +148,10 @@ def replace_table(
         _location(spark, namespace, table), path
     ):
         spark.sql(f"DROP TABLE `{namespace}`.`{table}`")  # external table: files stay
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .partitionBy(LOAD_DATE)
-        .option("path", path)
-        .saveAsTable(f"`{namespace}`.`{table}`")
-    )
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if date_folders:
+        writer = writer.partitionBy(LOAD_DATE)
+    writer.saveAsTable(f"`{namespace}`.`{table}`")
 
 
 def overwrite_partitions(
