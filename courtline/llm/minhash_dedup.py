@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from courtline.llm.arrays import mix, text_slices, utf8_buffer, word_hashes
 from courtline.operators.graph import connected_components
 from courtline.session import run_dir, share_package_with_workers
+from courtline.sources.catalog import remove_own
 
 BANDS, ROWS = 30, 5
 COORDINATES = BANDS * ROWS
@@ -245,6 +246,8 @@ def near_duplicates(
             entries.join(label(links), "id", "left").withColumn("component", F.coalesce("component", "id")), f"labelled-{attempt}"
         )
     components = label(links.unionByName(stored(links_between_groups(labelled, sets, percent), "links-between-groups")))
+    for name in ("entries", "sets", *(f"labelled-{attempt}" for attempt in range(HUB_ROUNDS))):
+        remove_own(spark, f"{folder}/{name}")
 
     named = classes.join(components.withColumnRenamed("id", "rep"), "rep", "left").select(
         *same_set, F.coalesce("component", "rep").alias("component_id")

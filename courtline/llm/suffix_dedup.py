@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from courtline.llm.arrays import mix, text_slices, utf8_buffer
 from courtline.llm.suffix_array import common_prefixes, suffix_array
 from courtline.session import run_dir, share_package_with_workers, with_row_keys
+from courtline.sources.catalog import remove_own
 
 #: Bytes of text looked at together; the work arrays take about 112 times as much.
 SLICE_BYTES = 1 << 19
@@ -155,6 +156,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     stretches = stored(texts.mapInArrow(find, "id long, " + ", ".join(f"{n} long" for n in names)), "stretches")
     common = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where("n > 1 OR copies > 1").select("anchor")
     stretches = stored(stretches.join(common, "anchor"), "common")
+    remove_own(spark, f"{folder}/stretches")
 
     content = ["anchor", "hash", "check"]
     classes = stored(
@@ -221,7 +223,10 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     removed = removed.unionByName(single.join(often, ["hash", "check"], "left_semi").select("id", "first", F.col("first").alias("last")))
     whole = stretches.join(classes.where("copies > 1").select(*content), content, "left_semi")
     removed = removed.unionByName(whole.select("id", F.col("start").alias("first"), (F.col("last") + F.col("windows") - 1).alias("last")))
-    removed = stored(removed, "spans").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    removed = stored(removed, "spans")
+    for name in ("common", "classes", "pieces"):
+        remove_own(spark, f"{folder}/{name}")
+    removed = removed.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
