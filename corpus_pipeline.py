@@ -59,15 +59,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once; documents left blank are dropped."""
-    rows = with_row_keys(docs, "_row")
-    cleaned = remove_repeats(rows, key="_row", length=REPEATED_BYTES)
+    rest = [c for c in docs.columns if c != "text"]
+    rows = docs.select("doc_id", "text", F.struct(*rest).alias("document"))
+    cleaned = remove_repeats(rows, length=REPEATED_BYTES, keep=("document",))
     # A cut through a character leaves a broken one, which is left out.
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    cleaned = cleaned.where("n_removed > 0").select(F.col("id").alias("_row"), text.alias("_left"))
-    joined = rows.join(cleaned, "_row", "left")
-    text = F.coalesce("_left", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("_left").isNotNull(), F.char_length("_left").cast("long")).otherwise(F.col("n_chars"))}
-    return joined.where(F.trim(text) != "").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    left = F.col("kept").cast("string")
+    cut = F.col("n_removed") > 0
+    cleaned = cleaned.withColumn("text", F.when(cut, F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit(""))).otherwise(left))
+    n_chars = F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return cleaned.where(F.trim("text") != "").select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

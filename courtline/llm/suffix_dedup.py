@@ -127,8 +127,10 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
-    """(id, n_bytes, n_removed, n_spans, kept) of every text, seen as UTF-8 bytes.
+def remove_repeats(
+    df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(id, n_bytes, n_removed, n_spans, kept) of every text, seen as UTF-8 bytes, and the columns in `keep`.
 
     Every byte covered by a string of `length` bytes that also starts anywhere else, in the
     same text or another, is removed; overlapping occurrences count, and all occurrences go.
@@ -139,7 +141,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     share_package_with_workers(spark)
     folder = run_dir(spark, "repeats")
     # Within this function `id` is the row's own key; the given one is only carried along.
-    texts = with_row_keys(df.select(F.col(key).cast("long").alias("given"), F.col(text).alias("text")), "id")
+    texts = with_row_keys(df.select(F.col(key).cast("long").alias("given"), F.col(text).alias("text"), *keep), "id")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
@@ -153,7 +155,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), *map(pa.array, columns)], ["id", *names])
 
     names = ["start", "windows", "last", "copies", "anchor", "hash", "check"]
-    stretches = stored(texts.mapInArrow(find, "id long, " + ", ".join(f"{n} long" for n in names)), "stretches")
+    stretches = stored(texts.select("id", "text").mapInArrow(find, "id long, " + ", ".join(f"{n} long" for n in names)), "stretches")
     common = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("copies").alias("copies")).where("n > 1 OR copies > 1").select("anchor")
     stretches = stored(stretches.join(common, "anchor"), "common")
     remove_own(spark, f"{folder}/stretches")
@@ -178,7 +180,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), *fields.values(), pieces], ["id", *fields, "piece"])
 
     pieces = stored(
-        texts.join(wanted, "id").mapInArrow(cut, "id long, start long, windows long, anchor long, copies long, variants long, piece binary"), "pieces"
+        texts.select("id", "text").join(wanted, "id").mapInArrow(cut, "id long, start long, windows long, anchor long, copies long, variants long, piece binary"), "pieces"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,11 +247,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             left = np.append(0, np.cumsum(np.diff(offsets) - removed))
             kept = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(left.astype("<i8")), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("given"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans_found), kept.cast(pa.binary())],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [batch.column("given"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans_found), kept.cast(pa.binary()), *map(batch.column, keep)],
+                ["id", "n_bytes", "n_removed", "n_spans", "kept", *keep],
             )
 
-    return texts.join(removed, "id", "left").mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    schema = ", ".join([schema, *(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)])
+    return texts.join(removed, "id", "left").mapInArrow(remove, schema)
 
 
 def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
