@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Spark's setting that deletes shuffle files at the end of each query.
+DELETE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local folder only in local mode."""
@@ -44,6 +47,22 @@ def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def save_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and read it back, deleting the shuffle files that the write needed.
+
+    They would otherwise fill the executors' disks until the driver collects its garbage.  If
+    the frame is used again, Spark repeats the stages whose files are gone.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(DELETE_SHUFFLE_FILES, "false")
+    conf.set(DELETE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DELETE_SHUFFLE_FILES, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder and drop its lineage.
 
