@@ -15,7 +15,7 @@ from courtline.llm.minhash_dedup import near_duplicates
 from courtline.llm.packing import pack_documents
 from courtline.llm.quality import learn_document_quality, score_quality
 from courtline.llm.suffix_dedup import remove_repeats
-from courtline.session import run_dir, with_row_keys
+from courtline.session import run_dir, save_and_read, with_row_keys
 
 #: Documents scored lower than this as to quality are dropped.
 LEAST_QUALITY = 0.3
@@ -90,6 +90,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = save_and_read(stage(spark, docs, data_dir), f"{folder}/{name}")
     return STAGES[-1][1](spark, docs, data_dir)

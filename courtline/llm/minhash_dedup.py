@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.arrays import mix, text_slices, utf8_buffer, word_hashes
 from courtline.operators.graph import connected_components
-from courtline.session import run_dir, share_package_with_workers
+from courtline.session import run_dir, save_and_read, share_package_with_workers
 from courtline.sources.catalog import remove_own
 
 BANDS, ROWS = 30, 5
@@ -199,8 +199,7 @@ def near_duplicates(
     folder = run_dir(spark, "minhash")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return save_and_read(frame, f"{folder}/{name}")
 
     sketches = stored(sketch_documents(df, key, text, width), "sketches")
     same_set = ["set_hash", "set_check", "n_shingles"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.arrays import mix, text_slices, utf8_buffer
 from courtline.llm.suffix_array import common_prefixes, suffix_array
-from courtline.session import run_dir, share_package_with_workers, with_row_keys
+from courtline.session import run_dir, save_and_read, share_package_with_workers, with_row_keys
 from courtline.sources.catalog import remove_own
 
 #: Bytes of text looked at together; the work arrays take about 112 times as much.
@@ -144,8 +144,7 @@ def remove_repeats(
     texts = with_row_keys(df.select(F.col(key).cast("long").alias("given"), F.col(text).alias("text"), *keep), "id")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return save_and_read(frame, f"{folder}/{name}")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
