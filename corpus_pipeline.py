@@ -7,7 +7,7 @@ cluster's shared folder, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.language_id import identify_language, sample_languages
@@ -21,6 +21,8 @@ from courtline.session import run_dir, save_and_read, with_row_keys
 LEAST_QUALITY = 0.3
 #: Bytes that must repeat elsewhere for a passage to be cut: somewhat less than fifty words.
 REPEATED_BYTES = 200
+#: UTF-8 characters of one to four bytes.
+WHOLE_CHARACTERS = r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,13 +50,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Documents without an id come last in a group and count one by one.
     """
-    rows = with_row_keys(docs, "_row")
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = with_row_keys(docs.select("doc_id", "text", F.struct(*rest).alias("document")), "_row")
     groups = near_duplicates(rows, key="_row").select(F.col("id").alias("_row"), "component_id")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     first = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(place).alias("first")).select("first.*")
     unnamed = F.when(F.col("unnamed"), F.col("_row"))
     kept = first.groupBy("doc_id", unnamed.alias("unnamed_row")).agg(F.min("_row").alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").select(*[F.col("document")[c].alias(c) if c in rest else c for c in docs.columns])
+
+
+def without_broken_characters(data: Column) -> Column:
+    """UTF-8 bytes as text, without the bytes of characters that were cut in two."""
+    one_char_per_byte = F.decode(data, "ISO-8859-1")
+    return F.encode(F.regexp_replace(one_char_per_byte, f"({WHOLE_CHARACTERS})|[\\x80-\\xFF]", "$1"), "ISO-8859-1").cast("string")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,10 +71,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select("doc_id", "text", F.struct(*rest).alias("document"))
     cleaned = remove_repeats(rows, length=REPEATED_BYTES, keep=("document",))
-    # A cut through a character leaves a broken one, which is left out.
-    left = F.col("kept").cast("string")
     cut = F.col("n_removed") > 0
-    cleaned = cleaned.withColumn("text", F.when(cut, F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit(""))).otherwise(left))
+    cleaned = cleaned.withColumn("text", F.when(cut, without_broken_characters(F.col("kept"))).otherwise(F.col("kept").cast("string")))
     n_chars = F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("document.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.where(F.trim("text") != "").select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])

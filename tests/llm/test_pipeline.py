@@ -61,3 +61,20 @@ def test_repeated_passages_are_cut_without_an_id(spark, odd):
     docs = spark.createDataFrame([(i, f"{s} {passage}", 500) for i, s in starts], "doc_id long, text string, n_chars long")
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, odd).collect()
     assert sorted((r.doc_id or 0, r.text, r.n_chars) for r in cut) == [(0, "first", 5), (0, "second", 6), (9, "all", 3)]
+
+
+def test_only_characters_that_a_cut_broke_are_left_out(spark):
+    whole = "a\u00e9\u20ac\U0001f600\ufffdz"
+    rows = [(whole.encode(),), ("\u20ac".encode()[1:] + whole.encode() + "\U0001f600".encode()[:3],), (b"",)]
+    frame = spark.createDataFrame(rows, "kept binary")
+    texts = [r.text for r in frame.select(corpus_pipeline.without_broken_characters(frame.kept).alias("text")).collect()]
+    assert texts == [whole, whole, ""]
+
+
+def test_columns_named_like_inner_ones_pass_all_filters(spark, odd):
+    # The texts are made up of random words.
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, len(t), f"row {i}", i) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long, _row string, id long")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        assert sorted(stage(spark, docs, odd).collect()) == sorted(docs.collect())
