@@ -6,8 +6,9 @@ it in the plane.  The plane is cut into square cells of side w, sized so a cell
 few dozen points on average.  Each point first meets the points of its own and the eight
 adjacent cells; if its k-th candidate distance R is at most w, every point nearer than R
 is among them and its answer is exact.  Points with R > w (or too few candidates) search
-again over the ring of cells within R, and so on until every point is settled.  Work grows
-with the points times the cell occupancy, not with the square of the points.
+again over the ring of cells within R, and so on until every point is settled.  With two
+features, work grows with the points times the cell occupancy.  With more, two components
+separate the points less well, rings grow wide, and work nears the square of the points.
 """
 
 from __future__ import annotations
