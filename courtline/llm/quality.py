@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,13 +110,19 @@ class QualityModel:
         return np.full(len(x), self.prior) if self.weights is None else sigmoid(self._scaled(x) @ self.weights)
 
 
+def in_share(hashed: Column, share: float) -> Column:
+    """Whether a 64-bit hash falls into a share of all hashes; shares down to a trillionth are told apart."""
+    million = F.lit(1_000_000)
+    return F.pmod(hashed, million) + F.pmod(F.floor(hashed / million), million) / million < share * 1_000_000
+
+
 def collect_features(df: DataFrame, text: str, at_most: int, key: str = "doc_id") -> np.ndarray:
     """Features of about `at_most` texts; fewer if there are fewer.
 
     Rows are picked by a hash of key and text, so copies of a text are picked one by one.
     """
     share = min(1.0, at_most / max(1, df.count()))
-    picked = df.where(F.pmod(F.xxhash64(key, text, F.lit(8)), F.lit(1_000_000)) < round(share * 1_000_000)).select(
+    picked = df.where(in_share(F.xxhash64(key, text, F.lit(8)), share)).select(
         F.coalesce(F.col(text), F.lit("")).alias("text")
     )
 
