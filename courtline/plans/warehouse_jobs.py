@@ -18,7 +18,7 @@ from courtline.operators.merge import conflict_keys
 from courtline.operators.replay import replay_upserts
 from courtline.plans import loads
 from courtline.plans.staging import LOAD_DATE, SPECS, STAR_TABLES, filter_load_date
-from courtline.session import cut_lineage, run_dir
+from courtline.session import cut_lineage, never_broadcast, run_dir
 from courtline.sources.catalog import Warehouse, table_scan
 from courtline.sources.drops import CSV_NAMES, DROP_DATE, read_drops
 from courtline.sources.landing import csv_scan
@@ -254,7 +254,7 @@ def key_health(prod: DataFrame, key: str, table_name: str) -> DataFrame:
     key, joined back on the key.
     """
     per_key = prod.groupBy(key).agg(F.count(F.lit(1)).alias("_held"))
-    j = prod.join(per_key, key, "left")
+    j = prod.join(never_broadcast(per_key), key, "left")
     return j.groupBy(LOAD_DATE).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(key).alias("distinct_keys"),

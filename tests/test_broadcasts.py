@@ -3,6 +3,7 @@
 import datetime as dt
 
 from courtline.operators.replay import replay_upserts
+from courtline.plans.warehouse_jobs import key_health
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
 
@@ -25,3 +26,10 @@ def test_replaying_upserts_merges_on_the_key(spark, capsys, scratch_dir):
     table = replay_upserts(days, "id").table
     assert joins(table, capsys) == {"SortMergeJoin"}
     assert sorted(map(tuple, table.collect())) == [(i, DAYS[1]) for i in range(5)]
+
+
+def test_key_health_merges_on_the_key(spark, capsys, scratch_dir):
+    prod = stored(spark, [(1, DAYS[0]), (1, DAYS[0]), (2, DAYS[1])], "id int, dwh_date date", f"{scratch_dir}/prod")
+    health = key_health(prod, "id", "prod")
+    assert joins(health, capsys) == {"SortMergeJoin"}
+    assert sorted(map(tuple, health.collect())) == [("prod", DAYS[0], 2, 1, 2), ("prod", DAYS[1], 1, 1, 0)]
