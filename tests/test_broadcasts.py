@@ -3,6 +3,7 @@
 import datetime as dt
 
 from courtline.operators.replay import replay_upserts
+from courtline.operators.ridge import ridge_with_offset
 from courtline.plans.warehouse_jobs import key_health
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
@@ -33,3 +34,14 @@ def test_key_health_merges_on_the_key(spark, capsys, scratch_dir):
     health = key_health(prod, "id", "prod")
     assert joins(health, capsys) == {"SortMergeJoin"}
     assert sorted(map(tuple, health.collect())) == [("prod", DAYS[0], 2, 1, 2), ("prod", DAYS[1], 1, 1, 0)]
+
+
+def test_least_squares_merge_on_rows_and_unknowns(spark, capsys, scratch_dir):
+    entries = stored(
+        spark, [(1, "r1", "a", 1.0), (1, "r2", "a", -1.0)], "grp int, row string, unknown string, weight double", f"{scratch_dir}/entries"
+    )
+    targets = stored(spark, [(1, "r1", 3.0), (1, "r2", 1.0)], "grp int, row string, y double", f"{scratch_dir}/targets")
+    values, offsets = ridge_with_offset(entries, targets, 2.0)
+    assert joins(offsets, capsys) == {"SortMergeJoin"}
+    assert [round(r.value, 9) for r in values.collect()] == [0.5]
+    assert [round(r.offset, 9) for r in offsets.collect()] == [2.0]
