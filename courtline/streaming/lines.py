@@ -1,14 +1,14 @@
 """Streaming current box-score lines and running season point totals.
 
-The stream keeps, in Spark's state store, the current version of every identified line:
-the maximum of (drop date, columns...) per (personId, gameId), so a later drop replaces an
-earlier one whatever order the files arrive in.  In update mode each micro-batch emits the
-keys it touched with their current version.  `foreachBatch` stores these versions, and the
-difference they make to the season totals: the previous version's points and line are
+Each micro-batch is reduced to its newest row per (personId, gameId) and stored, with all its
+columns, under the batch's id in the shared folder.  The current version of a line is the
+greatest stored row of its latest drop, whatever order the files arrive in.  What a batch
+changes in the season totals is stored beside it: the replaced version's points and line are
 retracted, the new ones added.
 
-Both are stored under the batch's id in the shared folder, as is the stream checkpoint, so
-progress survives restarts and a batch that runs again replaces its own rows.
+The versions live in these tables, not in the executors' memory, so a long history of lines
+costs disk only.  With the stream's checkpoint in the same folder, progress survives restarts,
+and a batch that runs again replaces its own rows.
 """
 
 from __future__ import annotations
@@ -17,37 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import season_of, to_date, to_double, to_int
-from courtline.operators.current import UNKNOWN_PERSON
+from courtline.operators.current import current_lines, join_texts
 from courtline.session import run_dir
 from courtline.sources.drops import DROP_DATE, SOURCE_COLUMNS, read_drops
 from courtline.streaming.drops import LOAD_DATE, land_in_chunks, read_batches, snapshot_stream, write_batch
 
 KEYS = ["personId", "gameId"]
-LATEST_SCHEMA = "personId string, gameId string, drop_date date, points int, minutes double, season int"
+VERSIONS_SCHEMA = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS["player_statistics"]) + f", {DROP_DATE} date"
 TOTALS_SCHEMA = "personId string, season int, lines bigint, points bigint"
 
 
-def current_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the current version of every identified line."""
-    cols = [c for c in SOURCE_COLUMNS["player_statistics"] if c not in KEYS]
-    best = (
-        stream.where(F.col("personId") != F.lit(UNKNOWN_PERSON))
-        .groupBy(*KEYS)
-        .agg(F.max(F.struct(F.col(LOAD_DATE).alias(DROP_DATE), *[F.col(c) for c in cols])).alias("_v"))
-    )
-    d = to_date(F.col("_v.gameDate"))
-    return best.select(
-        *KEYS, F.col(f"_v.{DROP_DATE}").alias(DROP_DATE),
-        to_int(F.col("_v.points")).alias("points"), to_double(F.col("_v.numMinutes")).alias("minutes"),
-        season_of(d).alias("season"),
-    )
-
-
 class LineState:
     """Line versions and changes of season totals, kept by micro-batch under one folder.
 
     A batch only ever writes under its own id and reads earlier ones, so running it again
-    gives the same rows, and its cost follows the lines it touches.
+    gives the same rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -55,17 +39,24 @@ class LineState:
         self.root = root.rstrip("/")
 
     def versions(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.root}/versions", LATEST_SCHEMA)
+        """The newest row that each batch sent of a line."""
+        return read_batches(self.spark, f"{self.root}/versions", VERSIONS_SCHEMA)
 
     @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        values = [c for c in versions.columns if c not in (*KEYS, "batch")]
-        newest = versions.groupBy(*KEYS).agg(F.max(F.struct("batch", *values)).alias("_v"))
-        return newest.select(*KEYS, *[F.col(f"_v.{c}").alias(c) for c in values])
+    def _ranked(versions: DataFrame) -> DataFrame:
+        """Typed versions, each as one value `v` whose maximum is a line's current version."""
+        days = versions.select(DROP_DATE, "batch").distinct().groupBy(DROP_DATE).count()
+        order = [F.col(DROP_DATE)]
+        if not days.where("count > 1").isEmpty():
+            # Batches that share a day are told apart by the whole row, as rows of one batch are.
+            order.append(join_texts([c for c in SOURCE_COLUMNS["player_statistics"] if c not in KEYS]).alias("row"))
+        values = [to_int("points").alias("points"), to_double("numMinutes").alias("minutes"), season_of(to_date("gameDate")).alias("season")]
+        return versions.select(*KEYS, "batch", F.struct(*order, "batch", *values).alias("v"))
 
     def latest(self) -> DataFrame:
         """The current version of every line."""
-        return self._newest(self.versions())
+        newest = self._ranked(self.versions()).groupBy(*KEYS).agg(F.max("v").alias("v"))
+        return newest.select(*KEYS, *[F.col(f"v.{c}").alias(c) for c in (DROP_DATE, "points", "minutes", "season")])
 
     def totals(self) -> DataFrame:
         """Lines and points of every player and season: the sum of all batches' changes."""
@@ -74,18 +65,22 @@ class LineState:
             F.sum("lines").alias("lines"), F.sum("points").alias("points")
         ).where(F.col("lines") > 0)
 
-    def apply(self, updates: DataFrame, batch_id: int, after_step=lambda step, batch_id: None) -> None:
-        """Record one batch of current versions, and what they change in the totals."""
-        write_batch(updates, f"{self.root}/versions", batch_id)
+    def apply(self, rows: DataFrame, batch_id: int, after_step=lambda step, batch_id: None) -> None:
+        """Record the newest versions in one batch of rows, and what they change in the totals."""
+        write_batch(current_lines(rows.withColumnRenamed(LOAD_DATE, DROP_DATE)), f"{self.root}/versions", batch_id)
         after_step("versions", batch_id)
-        versions = self.versions()
-        updates = versions.where(F.col("batch") == batch_id)
-        earlier = versions.where(F.col("batch") < batch_id).join(updates.select(*KEYS), KEYS, "left_semi")
-        points = F.coalesce("points", F.lit(0)).cast("bigint")
+        ranked = self._ranked(self.versions().where(F.col("batch") <= batch_id))
+        replaced = ranked.groupBy(*KEYS).agg(
+            F.max("v").alias("new"), F.max(F.when(F.col("batch") < batch_id, F.col("v"))).alias("old")
+        ).where(F.col("new.batch") == batch_id)
+
+        def counted(version: str, sign: int) -> F.Column:
+            points = F.coalesce(F.col(f"{version}.points"), F.lit(0)).cast("bigint")
+            return F.struct(F.col(f"{version}.season").alias("season"), F.lit(sign).alias("lines"), (points * sign).alias("points"))
+
         # The replaced versions are retracted; lines without a season do not count.
         changes = (
-            updates.select("personId", "season", F.lit(1).alias("lines"), points.alias("points"))
-            .unionByName(self._newest(earlier).select("personId", "season", F.lit(-1).alias("lines"), (-points).alias("points")))
+            replaced.select("personId", F.inline(F.array(counted("new", 1), counted("old", -1))))
             .where(F.col("season").isNotNull())
             .groupBy("personId", "season")
             .agg(F.sum("lines").alias("lines"), F.sum("points").alias("points"))
@@ -98,9 +93,8 @@ def run_line_stream(spark: SparkSession, landing_root: str, state_root: str, aft
     """Process every landed snapshot not yet committed into the line state, then stop."""
     state = LineState(spark, state_root)
     query = (
-        current_versions(snapshot_stream(spark, landing_root))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: state.apply(batch, batch_id, after_step))
+        snapshot_stream(spark, landing_root)
+        .writeStream.foreachBatch(lambda batch, batch_id: state.apply(batch, batch_id, after_step))
         .option("checkpointLocation", f"{state_root}/stream")
         .trigger(availableNow=True)
         .start()

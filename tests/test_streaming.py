@@ -8,7 +8,8 @@ from courtline.plans import player_stats as ps
 from courtline.plans import warehouse_jobs as wj
 from courtline.plans.staging import SPECS
 from courtline.sources.catalog import Warehouse, table_scan
-from courtline.sources.drops import read_drops
+from courtline.sources.drops import SOURCE_COLUMNS, read_drops
+from courtline.sources.landing import landing_write, path_exists
 from courtline.streaming import incremental, lines, monitor
 from courtline.streaming.drops import land_in_chunks
 from tests.conftest import _rows, assert_same_rows, duck, duck_frame
@@ -102,3 +103,19 @@ def test_line_state_survives_a_stop_after_every_step(spark, sf0001, scratch_dir)
         states.append(lines.LineState(spark, f"{root}/state"))
     _same(states[0].latest(), states[1].latest())
     _same(states[0].totals(), states[1].totals())
+
+
+def test_line_versions_are_kept_in_tables_not_in_memory(spark, scratch_dir):
+    def land(day, points):
+        values = {"personId": "7", "gameId": "1", "gameDate": "2024-01-01", "numMinutes": "30", "points": points}
+        schema = ", ".join(f"{c} string" for c in SOURCE_COLUMNS["player_statistics"])
+        row = tuple(values.get(c) for c in SOURCE_COLUMNS["player_statistics"])
+        landing_write(spark.createDataFrame([row], schema), f"{scratch_dir}/landing", day, "PlayerStatistics")
+        return lines.run_line_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state")
+
+    # An older day that arrives late changes nothing; of one day's rows the greater text wins.
+    for day, points, current in (("2024-01-03", "20", 20), ("2024-01-02", "90", 20), ("2024-01-03", "10", 20), ("2024-01-03", "30", 30)):
+        state = land(day, points)
+        assert [r.points for r in state.latest().collect()] == [current]
+        assert [tuple(r) for r in state.totals().collect()] == [("7", 2023, 1, current)]
+    assert not path_exists(spark, f"{scratch_dir}/state/stream/state")
