@@ -32,3 +32,11 @@ def test_columns_travel_as_one_text(spark, capsys):
     latest_greatest(df, ["personId"]).explain()
     largest = [line for line in capsys.readouterr().out.splitlines() if "partial_max" in line]
     assert largest and all("struct(day" in line and "name, name" not in line for line in largest)
+
+
+def test_rows_are_brought_together_before_they_are_sorted(spark, capsys):
+    df = spark.createDataFrame([("p", "a", "1", dt.date(2024, 1, 1))], "personId string, name string, points string, drop_date date")
+    latest_greatest(df, ["personId"]).explain()
+    plan = capsys.readouterr().out
+    # A plan is printed from its last step to its first.
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
