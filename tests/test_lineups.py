@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 
 from courtline.plans import form_breaks, lineups
-from courtline.plans.player_stats import _LINES_SQL, CURRENT_BOX_SCORES_SQL
+from courtline.plans.player_stats import _LINES_SQL, CURRENT_BOX_SCORES_SQL, teammate_components
 from courtline.plans.team_stats import SCORED_CTE
+from courtline.session import cut_lineage
 from tests.conftest import duck
 
 
@@ -132,3 +133,20 @@ def test_careers_are_divided_in_order_of_games(spark, sf0001):
     assert got.keys() == want.keys()
     assert all(got[k][:3] == want[k][:3] and math.isclose(got[k][3], want[k][3]) for k in want)
     assert any(i > 1 for _, i in want)
+
+
+def test_teammates_are_linked_in_one_pass_over_the_lines(spark, capsys):
+    lines = spark.createDataFrame(
+        [("a", "g1", "1"), ("b", "g1", "1"), ("c", "g1", "0"), ("b", "g2", "0"), ("d", "g2", "0"), ("e", "g2", None), ("f", "g2", None)],
+        "personId string, gameId string, home string",
+    )
+    saved = []
+
+    def save(df):
+        saved.append(df)
+        return cut_lineage(df)
+
+    groups = {tuple(r) for r in teammate_components(lines, checkpoint=save).collect()}
+    assert groups == {("a", "a", 3), ("b", "a", 3), ("d", "a", 3), ("c", "c", 1), ("e", "e", 1), ("f", "f", 1)}
+    saved[0].explain()
+    assert "Join" not in capsys.readouterr().out
