@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.current import current_lines
 from courtline.plans.player_impact import played_sides
 from courtline.plans.team_stats import scored_games
-from courtline.session import cut_lineage, share_package_with_workers
+from courtline.session import run_dir, save_and_read, share_package_with_workers
 from courtline.sources.drops import read_drops
 
 LEAST_GAMES_TOGETHER = 20
@@ -92,20 +92,31 @@ def teammate_reach(player_statistics: DataFrame, most_steps: int = 6) -> DataFra
     """Estimates of how many players each player is linked to within 1, 2, ... steps from teammate to teammate.
 
     Every player keeps a sketch of the players reached.  A step merges the sketches of all teammates, so
-    nothing but sketches travels along the links, however many players they stand for.
+    nothing but sketches travels along the links, however many players they stand for.  Players who share
+    teammates are kept in one place, where most of the sketches that a player receives are merged.
     """
-    sides = current_lines(player_statistics).select("personId", "gameId", "home")
+    def save(df: DataFrame) -> DataFrame:
+        return save_and_read(df, run_dir(df.sparkSession, "reach"))
+
+    sides = current_lines(player_statistics, ["home"]).drop("drop_date")
+    # Games with the same least player mostly repeat the same pairs, which are dropped before they travel.
+    least = F.min("personId").over(Window.partitionBy("gameId", "home"))
+    near = sides.where("home IS NOT NULL").withColumn("least", least).repartition("least")
+    together = near.join(near.withColumnRenamed("personId", "mate"), ["least", "gameId", "home"]).select("personId", "mate")
     # A side without a home text links nobody, but its players still have rows.
-    together = sides.join(sides.withColumnRenamed("personId", "mate"), ["gameId", "home"]).select("personId", "mate")
-    links = cut_lineage(together.union(sides.select("personId", F.col("personId").alias("mate"))).distinct())
+    links = save(together.union(sides.select("personId", F.col("personId").alias("mate"))).distinct())
+    circles = links.groupBy("personId").agg(F.min("mate").alias("circle"))
+    circles = save(links.join(circles.withColumnRenamed("personId", "mate"), "mate").groupBy("personId").agg(F.min("circle").alias("circle")))
+    by_circle = save(links.join(circles.withColumnRenamed("personId", "mate"), "mate"))
     reached = links.groupBy("personId").agg(F.hll_sketch_agg("mate", REACH_LOG_SIZE).alias("reached"))
     estimate = (F.hll_sketch_estimate("reached") - 1).cast("double")
-    reached = cut_lineage(reached.withColumn("estimates", F.array(estimate)))
+    reached = save(reached.withColumn("estimates", F.array(estimate)).join(circles, "personId"))
     for _ in range(most_steps - 1):
-        further = links.join(reached.select(F.col("personId").alias("mate"), "reached"), "mate").groupBy("personId").agg(F.hll_union_agg("reached").alias("reached"))
+        sent = reached.select("circle", F.col("personId").alias("mate"), "reached").repartition("circle")
+        further = by_circle.repartition("circle").join(sent, ["circle", "mate"]).groupBy("personId").agg(F.hll_union_agg("reached").alias("reached"))
         # Reach never falls, whatever the estimates do.
         longer = F.concat("estimates", F.array(F.greatest(estimate, F.element_at("estimates", -1))))
-        reached = cut_lineage(further.join(reached.select("personId", "estimates"), "personId").select("personId", "reached", longer.alias("estimates")))
+        reached = save(further.join(reached.select("personId", "circle", "estimates"), "personId").select("personId", "circle", "reached", longer.alias("estimates")))
     return reached.select("personId", F.posexplode("estimates").alias("before", "players_estimate")).select(
         "personId", (F.col("before") + 1).alias("steps"), "players_estimate"
     )

@@ -3,7 +3,7 @@
 import datetime as dt
 import itertools
 
-from courtline.operators.current import join_texts, latest_greatest, split_texts
+from courtline.operators.current import join_texts, latest_greatest, latest_values, split_texts
 
 
 def test_joined_texts_sort_and_split_as_their_columns(spark):
@@ -40,3 +40,25 @@ def test_rows_are_brought_together_before_they_are_sorted(spark, capsys):
     plan = capsys.readouterr().out
     # A plan is printed from its last step to its first.
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_some_columns_are_those_of_the_greatest_whole_row(spark):
+    day, later = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [
+        ("p", "b", "1", "7", day), ("p", "a", "9", "7", later), ("p", "b", "1", "7", later),  # the name decides
+        ("q", "a", "1", "7", day), ("q", "b", "1", "8", day),  # equal in the wanted column
+        ("r", "z", "5", "7", day), ("r", "a", None, "7", later), ("r", "a", None, "7", later),
+        (None, "a", "2", "7", day), (None, "b", "1", "7", day),
+    ]
+    df = spark.createDataFrame(rows, "personId string, name string, points string, fouls string, drop_date date")
+    whole = latest_greatest(df, ["personId"])
+    for columns in (["points"], ["name"], ["fouls", "points"]):
+        want = whole.select("personId", *columns, "drop_date").collect()
+        assert set(latest_values(df, ["personId"], columns).collect()) == set(want) and len(want) == 4
+
+
+def test_only_wanted_columns_are_kept_on_disk(spark):
+    df = spark.createDataFrame([("p", "a", "1", dt.date(2024, 1, 1))], "personId string, name string, points string, drop_date date")
+    found = latest_values(df, ["personId"], ["points"])
+    stored = spark.read.parquet(*found.inputFiles())
+    assert found.columns == ["personId", "points", "drop_date"] and "name" not in stored.columns
