@@ -23,7 +23,7 @@ HEAVY_MINUTES = 150.0
 
 def played_lines(player_statistics: DataFrame) -> DataFrame:
     """Current lines with a finite number of minutes above zero."""
-    lines = current_lines(player_statistics).withColumn("minutes", to_double("numMinutes"))
+    lines = current_lines(player_statistics, ["gameDate", "home", "numMinutes"]).withColumn("minutes", to_double("numMinutes"))
     # NaN sorts above infinity, so this leaves out both.
     return lines.where((F.col("minutes") > 0) & (F.col("minutes") < F.lit(float("inf"))))
 
