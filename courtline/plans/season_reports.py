@@ -41,7 +41,7 @@ def roster_changes(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
     dated = current_games(games).select("gameId", "hometeamId", "awayteamId", day.alias("game_date"), season_of(day).alias("season"))
     team = F.when(F.col("home") == "1", F.col("hometeamId")).when(F.col("home") == "0", F.col("awayteamId"))
     lineups = (
-        current_lines(player_statistics).select("personId", "gameId", "home")
+        current_lines(player_statistics, ["home"])
         .join(dated.where("game_date IS NOT NULL"), "gameId")
         .select(team.alias("teamId"), "season", "game_date", "gameId", "personId")
         .where("teamId IS NOT NULL")
