@@ -8,7 +8,7 @@ of all divisions is found exactly, from the last game backwards.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +33,17 @@ def even_stretches(points: np.ndarray) -> list[int]:
     price, room = 2 * spread / n * np.log(n), EQUAL * spread
     cost, stretches, ahead = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
     cost[n] = 0.0
+    games = np.arange(n + 1)
     for start in range(n - LEAST_GAMES, -1, -1):
-        stops = np.arange(start + LEAST_GAMES, n + 1)
-        within = squares[stops] - squares[start] - (sums[stops] - sums[start]) ** 2 / (stops - start)
-        total = within + price + cost[stops]
-        cheap = stops[total <= total.min() + room]
-        fewest = cheap[stretches[cheap] == stretches[cheap].min()]
-        ahead[start] = fewest[-1]
-        cost[start], stretches[start] = total[ahead[start] - stops[0]], stretches[ahead[start]] + 1
+        first = start + LEAST_GAMES
+        within = squares[first:] - squares[start] - (sums[first:] - sums[start]) ** 2 / games[LEAST_GAMES : n + 1 - start]
+        total = within + price + cost[first:]
+        cheap = np.flatnonzero(total <= total.min() + room)
+        if len(cheap) > 1:
+            counts = stretches[first:][cheap]
+            cheap = cheap[counts == counts.min()]
+        stop = first + cheap[-1]
+        ahead[start], cost[start], stretches[start] = stop, total[cheap[-1]], stretches[stop] + 1
     lengths, start = [], 0
     while start < n:
         lengths.append(int(ahead[start]) - start)
@@ -48,15 +51,16 @@ def even_stretches(points: np.ndarray) -> list[int]:
     return lengths
 
 
-def _divide_career(games: pd.DataFrame) -> pd.DataFrame:
-    games = games.sort_values(["game_date", "gameId"], kind="stable")
-    points, dates = games["points"].to_numpy(), games["game_date"].to_numpy()
+def _divide_career(games: pa.Table) -> pa.Table:
+    games = games.sort_by([("game_date", "ascending"), ("gameId", "ascending")])
+    points, dates = games["points"].to_numpy(), games["game_date"]
     lengths = np.array(even_stretches(points))
     stops = np.cumsum(lengths)
     starts = stops - lengths
-    return pd.DataFrame({
-        "personId": games["personId"].iloc[0], "stretch": np.arange(1, len(lengths) + 1), "first_game": dates[starts],
-        "last_game": dates[stops - 1], "games": lengths, "avg_points": np.add.reduceat(points, starts) / lengths,
+    return pa.table({
+        "personId": games["personId"].take(np.zeros(len(lengths), int)), "stretch": np.arange(1, len(lengths) + 1, dtype="int32"),
+        "first_game": dates.take(starts), "last_game": dates.take(stops - 1), "games": lengths,
+        "avg_points": np.add.reduceat(points, starts) / lengths,
     })
 
 
@@ -67,10 +71,10 @@ def form_breaks(player_statistics: DataFrame) -> DataFrame:
     """
     share_package_with_workers(player_statistics.sparkSession)
     minutes = to_double("numMinutes")
-    lines = current_lines(player_statistics).where((minutes > 0) & (minutes < float("inf"))).select(
+    lines = current_lines(player_statistics, ["gameDate", "numMinutes", "points"]).where((minutes > 0) & (minutes < float("inf"))).select(
         "personId", "gameId", to_date("gameDate").alias("game_date"), F.coalesce(to_int("points"), F.lit(0)).cast("bigint").alias("points")
     ).where("game_date IS NOT NULL")
-    return lines.groupBy("personId").applyInPandas(
+    return lines.groupBy("personId").applyInArrow(
         _divide_career, "personId string, stretch int, first_game date, last_game date, games bigint, avg_points double"
     )
 
